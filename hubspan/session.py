@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,8 +38,53 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` with a reliable checkpoint in the shared folder.
 
-    Iterative operators call this after each round so that a lost executor
-    recomputes at most one round, and the plan does not grow with the round count.
+    Iterative operators call this every few rounds so that a lost executor
+    recomputes at most those rounds, and the plan does not grow with the round
+    count. The frame is persisted first, so writing the checkpoint reads the
+    computed blocks instead of running the plan a second time.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
+class RollingState:
+    """Holds the current frame of an iterative job: cached each round, checkpointed every few.
+
+    ``advance(new)`` persists the next round's frame; the first action on it fills
+    the cache, after which the previous round's blocks are released. Every
+    ``every`` rounds the frame is written as a reliable checkpoint instead.
+    """
+
+    def __init__(self, df: DataFrame, every: int = 8):
+        self.every = max(1, every)
+        self.rounds = 0
+        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._previous: DataFrame | None = None
+
+    def advance(self, new: DataFrame) -> DataFrame:
+        self.rounds += 1
+        self.release()
+        if self.rounds % self.every == 0:
+            old = self.df
+            self.df = cut_lineage(new)
+            old.unpersist()
+        else:
+            self._previous = self.df
+            self.df = new.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.df
+
+    def settled(self) -> None:
+        """Call after an action on the current frame: frees the previous round."""
+        self.release()
+
+    def release(self) -> None:
+        if self._previous is not None:
+            self._previous.unpersist()
+            self._previous = None
+
+    def close(self) -> None:
+        self.release()
+        self.df.unpersist()
