@@ -170,3 +170,24 @@ TOP_PRODUCTS_DESCRIBED_SQL = f"""
 SELECT t.position, t.product_id, p.description, p.list_price, t.popularity
 FROM ({TOP_PRODUCTS_SQL}) t LEFT JOIN products p ON p.product_id = t.product_id
 """
+
+
+def approx_product_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per product (within 5%)."""
+    from hubspan.operators import sketches
+
+    return sketches.approx_product_buyers(tables.purchases(spark, folder))
+
+
+def approx_pair_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct pairs (within 2%)."""
+    from hubspan.operators import sketches
+
+    return sketches.approx_pair_count(tables.purchases(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str, h: int = 10) -> DataFrame:
+    """The h products of highest estimated popularity."""
+    from hubspan.operators import sketches
+
+    return sketches.approx_top_products(tables.purchases(spark, folder), h)
