@@ -8,6 +8,7 @@ library never falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -15,11 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of this session, or raise if none is set."""
+    """Return the shared checkpoint folder of this session.
+
+    Taken from the session (``spark.checkpoint.dir``). Only a local-mode session,
+    where driver and executors share one machine, gets a fresh temporary folder
+    when none is set; on a cluster an unset folder is an error.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="hubspan-checkpoints-")
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
