@@ -57,6 +57,8 @@ LOCAL_SHARD_ROWS = 2_000_000
 MAX_GUESSES = kernels.MAX_GUESSES
 # Steps between reliable checkpoints of an iterative state.
 CHECKPOINT_EVERY = 8
+# Target rows per partition of an iterative state.
+ROWS_PER_PARTITION = 50_000
 # Prefilter slack for the neighborhood of a pick (the exact test follows).
 NEAR_SLACK = 1.0 + 1e-9
 
@@ -153,8 +155,24 @@ def _best_and_remaining(state: DataFrame, all_cands: bool):
     ).first()
 
 
+def state_partitions(spark: SparkSession, rows: int) -> int:
+    """Partitions for an iterative state of ``rows`` rows: about ROWS_PER_PARTITION each.
+
+    Capped by ``spark.sql.shuffle.partitions``, so a small state is not spread
+    over hundreds of near-empty tasks every round.
+    """
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
+
+
 def greedy_cover_merged(
-    merged: DataFrame, k: int, radius: float, dim: int, alpha: float = 0.0, candidates: str = "uncovered"
+    merged: DataFrame,
+    k: int,
+    radius: float,
+    dim: int,
+    alpha: float = 0.0,
+    candidates: str = "uncovered",
+    rows: int | None = None,
 ) -> Cover:
     """One greedy cover over merged points (see :func:`merge_repeats`).
 
@@ -170,8 +188,11 @@ def greedy_cover_merged(
     left = merged.select("oid", "vec")
     right = merged.select(F.col("oid").alias("_boid"), F.col("w").alias("_bw"), "vec")
     bw = px.distance_join(left, right, rb, dim).groupBy("oid").agg(F.sum("_bw").alias("bw"))
+    if rows is None:
+        rows = merged.count()
+    parts = state_partitions(merged.sparkSession, rows)
     rolling = RollingState(
-        merged.join(bw, "oid").withColumn("in_z", F.lit(True)).repartition("oid"), CHECKPOINT_EVERY
+        merged.join(bw, "oid").withColumn("in_z", F.lit(True)).repartition(parts, "oid"), CHECKPOINT_EVERY
     )
     picks: list[Pick] = []
     all_cands = candidates == "all"
@@ -255,7 +276,7 @@ def kcenter_outliers(
     r = r0
     ladder = []
     for guess in range(1, MAX_GUESSES + 1):
-        cover = greedy_cover_merged(merged, k, r, dim, alpha, candidates)
+        cover = greedy_cover_merged(merged, k, r, dim, alpha, candidates, rows=size)
         ladder.append((guess, r, len(cover.picks), cover.uncovered_weight))
         if cover.uncovered_weight <= z:
             return Solution(cover.picks, ladder, r0, r, n, size)
