@@ -221,6 +221,49 @@ def distance_join(
     return joined.withColumn("distance", d).where(F.col("distance") <= F.lit(radius)).drop(r_vec)
 
 
+def distance_join_keyed(
+    left: DataFrame,
+    right: DataFrame,
+    radii: dict[int, float],
+    dim: int,
+    key: str = "g",
+    grid_dims: int = 3,
+) -> DataFrame:
+    """Like :func:`distance_join`, for several independent problems keyed by ``key``.
+
+    Each key value has its own radius (all > 0); cells are sized per key and the
+    key is part of the equi-join, so the problems never mix.
+    """
+    if any(r <= 0 for r in radii.values()):
+        raise ValueError("keyed radius joins need radii > 0")
+    widths = F.create_map(*[x for g, r in radii.items() for x in (F.lit(g), F.lit(float(r) * CELL_SLACK))])
+    rads = F.create_map(*[x for g, r in radii.items() for x in (F.lit(g), F.lit(float(r)))])
+    dims = list(range(min(dim, grid_dims)))
+    r_vec = "_bvec"
+    right = right.withColumnRenamed("vec", r_vec)
+    lw = F.element_at(widths, F.col(key))
+    left_c = left.select("*", *[F.floor(F.col("vec").getItem(i) / lw).cast("long").alias(f"_c{j}") for j, i in enumerate(dims)])
+    offsets = list(itertools.product((-1, 0, 1), repeat=len(dims)))
+    off_arr = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
+    right_x = right.select("*", F.explode(off_arr).alias("_off"))
+    rw = F.element_at(widths, F.col(key))
+    right_c = right_x.select(
+        "*",
+        *[
+            (F.floor(F.col(r_vec).getItem(i) / rw).cast("long") + F.col("_off").getItem(j)).alias(f"_c{j}")
+            for j, i in enumerate(dims)
+        ],
+    ).drop("_off")
+    cells = [f"_c{j}" for j in range(len(dims))]
+    joined = left_c.join(right_c, [key] + cells).drop(*cells)
+    d = distance(F.col("vec"), F.col(r_vec), dim)
+    return (
+        joined.withColumn("distance", d)
+        .where(F.col("distance") <= F.element_at(rads, F.col(key)))
+        .drop(r_vec)
+    )
+
+
 def point_pairs_within_radius(points: DataFrame, radius: float, dim: int) -> DataFrame:
     """Self distance join: pairs a_id < b_id with distance <= radius."""
     left = points.select(F.col("point_id").alias("a_id"), "vec")
