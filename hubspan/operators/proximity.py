@@ -47,11 +47,47 @@ def ball_points(points: DataFrame, center: list[float], radius: float, vec: str
     return point_distances(points, center, vec).where(F.col("distance") <= F.lit(float(radius)))
 
 
+# Center sets up to this size are unrolled into generated code; larger ones
+# fold over a literal array.
+INLINE_CENTERS_MAX = 64
+
+
+def _center_array(centers: list[tuple[int, list[float]]]) -> Column:
+    return F.array(
+        *[F.struct(F.array(*[F.lit(float(x)) for x in c]).alias("v"), F.lit(rank).alias("r")) for rank, c in centers]
+    )
+
+
+def nearest_sq_expr(centers: list[tuple[int, list[float]]], vec: str = "vec") -> Column:
+    """Squared distance to the nearest center (a plain ``least`` over doubles)."""
+    if not centers:
+        raise ValueError("no centers")
+    if len(centers) > INLINE_CENTERS_MAX:
+        dim = len(centers[0][1])
+        return F.array_min(F.transform(_center_array(centers), lambda c: sq_distance(F.col(vec), c.getField("v"), dim)))
+    sqs = [sq_distance(vec, c) for _, c in centers]
+    return sqs[0] if len(sqs) == 1 else F.least(*sqs)
+
+
 def nearest_center_expr(centers: list[tuple[int, list[float]]], vec: str = "vec") -> Column:
-    """struct(sq, center_rank) of the nearest center; equal distance goes to the smaller rank."""
+    """struct(sq, center_rank) of the nearest center; equal distance goes to the smaller rank.
+
+    Structs compare field by field, so ``least`` over struct(sq, rank) breaks
+    distance ties by the smaller rank.
+    """
     if not centers:
         raise ValueError("no centers")
-    terms = [F.struct(sq_distance(vec, c).alias("sq"), F.lit(rank).alias("center_rank")) for rank, c in centers]
+    if len(centers) > INLINE_CENTERS_MAX:
+        dim = len(centers[0][1])
+        return F.array_min(
+            F.transform(
+                _center_array(centers),
+                lambda c: F.struct(
+                    sq_distance(F.col(vec), c.getField("v"), dim).alias("sq"), c.getField("r").alias("center_rank")
+                ),
+            )
+        )
+    terms = [F.struct(sq_distance(vec, c).alias("sq"), F.lit(r).alias("center_rank")) for r, c in centers]
     return terms[0] if len(terms) == 1 else F.least(*terms)
 
 

@@ -39,17 +39,36 @@ def _all_sets(spark: SparkSession, folder: str) -> dict[str, list]:
     return {k: sorted(v) for k, v in sets.items()}
 
 
+# Centers per generated projection: larger methods are not compiled by the JIT.
+CENTERS_PER_PASS = 32
+
+
 def _per_set_distances(points: DataFrame, sets: dict[str, list]) -> DataFrame:
-    """(point_id, set_id, distance to the nearest center of the set), one row per pickup and set."""
-    per_set = F.array(
-        *[
-            F.struct(F.lit(s).alias("set_id"), F.sqrt(px.nearest_center_expr(c).getField("sq")).alias("distance"))
-            for s, c in sorted(sets.items())
-        ]
-    )
-    return points.select("point_id", F.explode(per_set).alias("_s")).select(
-        "point_id", "_s.set_id", "_s.distance"
-    )
+    """(point_id, set_id, distance to the nearest center of the set), one row per pickup and set.
+
+    Sets are grouped into passes of at most CENTERS_PER_PASS centers; each pass
+    is one small generated projection over the points, unpivoted to rows, and
+    the passes are unioned.
+    """
+    chunks: list[list[str]] = [[]]
+    size = 0
+    for name in sorted(sets):
+        if chunks[-1] and size + len(sets[name]) > CENTERS_PER_PASS:
+            chunks.append([])
+            size = 0
+        chunks[-1].append(name)
+        size += len(sets[name])
+    parts = []
+    for names in chunks:
+        cols = [F.sqrt(px.nearest_sq_expr(sets[s])).alias(f"_s{i}") for i, s in enumerate(names)]
+        wide = points.select("point_id", *cols)
+        long = wide.unpivot(["point_id"], [f"_s{i}" for i in range(len(names))], "_set", "distance")
+        labels = F.create_map(*[x for i, s in enumerate(names) for x in (F.lit(f"_s{i}"), F.lit(s))])
+        parts.append(long.select("point_id", F.element_at(labels, F.col("_set")).alias("set_id"), "distance"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def point_distances(spark: SparkSession, folder: str, target=(40.75, -73.98)) -> DataFrame:

@@ -163,3 +163,42 @@ def test_two_round_matches_brute_force(spark, monkeypatch, local):
     assert center_ids(sol) == [rows[c][0] for c in want]
     assert [(r, c, u) for _, r, c, u in sol.ladder] == ladder
     assert sol.solver_input_size == len(rows)
+
+
+def test_pickup_jobs_match_brute_force(spark, sf0001):
+    import duckdb
+
+    from hubspan.plans import cluster_jobs
+
+    df = duckdb.sql(f"SELECT pickup_id, lat, lon FROM read_parquet('{sf0001}/pickups.parquet') ORDER BY pickup_id").df()
+    p = df[["lat", "lon"]].to_numpy()
+    ids = df["pickup_id"].to_numpy()
+    w = np.ones(len(p), dtype=np.int64)
+    k, z, shards = 10, 100, 8
+    rows = []
+    for shard in range(shards):
+        idx = np.array([i for i in range(len(p)) if ids[i] % shards == shard])
+        chosen, weights = bf.farthest_first(p[idx], w[idx], k + z + 1)
+        rows += [(int(ids[idx][c]), p[idx][c], int(wt)) for c, wt in zip(chosen, weights)]
+    want, _ = bf.kcenter(np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), k, z, alpha=2.0)
+    job = cluster_jobs.kcenter_two_round(spark, sf0001, k, z, shards)
+    got = job.centers.orderBy("center_rank").collect()
+    assert [r["pickup_id"] for r in got] == [rows[c][0] for c in want]
+    report = job.report.first()
+    assert report["objective"] == bf.objective(p, [rows[c][1] for c in want], z)
+    assert report["coreset_size"] == len(rows)
+
+
+def test_one_pass_pickup_job_matches_brute_force(spark, sf0001):
+    import duckdb
+
+    from hubspan.plans import cluster_jobs
+
+    df = duckdb.sql(f"SELECT pickup_id, lat, lon FROM read_parquet('{sf0001}/pickups.parquet') ORDER BY pickup_id").df()
+    p = df[["lat", "lon"]].to_numpy()
+    want, ladder = bf.kcenter(p, np.ones(len(p), dtype=np.int64), 10, 100)
+    job = cluster_jobs.kcenter_sequential(spark, sf0001, 10, 100)
+    got = job.centers.orderBy("center_rank").collect()
+    assert [r["pickup_id"] for r in got] == [int(df["pickup_id"][c]) for c in want]
+    report = job.report.first()
+    assert report["num_guesses"] == len(ladder) and report["final_guess"] == ladder[-1][0]
