@@ -154,6 +154,30 @@ def kcenter_objective(assigned: DataFrame, z: int, col: str = "distance") -> Dat
     )
 
 
+def weighted_kcenter_objective(assigned: DataFrame, z: int, col: str = "distance", id_col: str = "point_id") -> DataFrame:
+    """One row: the objective when each point counts with its ``weight``.
+
+    Walking points by falling distance, the answer is the distance at which the
+    weight walked reaches z+1, i.e. the radius needed once z units of weight may
+    be left out. Weights are at least 1, so the top z+1 rows always suffice: the
+    running sum runs over a bounded top-(z+1) cut. Equals
+    :func:`kcenter_objective` for unit weights. Fails when the total weight is
+    at most z.
+    """
+    _check_z(z)
+    order = [F.col(col).desc(), F.col(id_col).asc()]
+    top = assigned.select(id_col, col, "weight").orderBy(*order).limit(z + 1)
+    walked = top.withColumn("_cum", F.sum("weight").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
+    return walked.agg(
+        F.max("_cum").alias("_total"), F.min(F.when(F.col("_cum") >= z + 1, F.struct(F.col("_cum"), F.col(col)))).alias("_hit")
+    ).select(
+        F.when(F.col("_hit").isNull(), F.raise_error(F.lit("total weight must exceed z")))
+        .otherwise(F.col("_hit").getField(col))
+        .cast("double")
+        .alias("objective")
+    )
+
+
 def objective_profile(assigned: DataFrame, zs: list[int], col: str = "distance") -> DataFrame:
     """The (z+1)-th largest distance for several z at once, from one top-(max z + 1) cut."""
     for z in zs:

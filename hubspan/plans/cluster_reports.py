@@ -147,3 +147,15 @@ def sequential_vs_two_round(spark: SparkSession, folder: str, k: int = 9, z: int
     b = cl.objective(pts, two, z).first()["objective"]
     ratio = None if a == 0 else b / a
     return spark.createDataFrame([(a, b, ratio)], "sequential_objective double, two_round_objective double, ratio double")
+
+
+def weighted_kcenter_objective(spark: SparkSession, folder: str, k: int = 9, z: int = 200, shards: int = 2) -> DataFrame:
+    """Objective of the two-round solution when each feature point counts with its weight.
+
+    The solver treats weight as multiplicity, leaving out at most z units of
+    weight; this scores its solution the same way, next to the unweighted
+    objective of :func:`kcenter_summary`.
+    """
+    pts = _features(spark, folder)
+    sol = cl.kcenter_outliers_coreset(pts, k, z, shards, dim=FEATURE_DIM)
+    return px.weighted_kcenter_objective(px.assign_nearest(pts, cl.centers_list(sol)), z)

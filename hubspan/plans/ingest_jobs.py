@@ -34,6 +34,20 @@ def ingest_purchase_feed(lines: DataFrame, out: str) -> IngestOutput:
     return IngestOutput(spark.read.parquet(f"{out}/purchases"), spark.read.parquet(f"{out}/quarantine"), out)
 
 
+def ingest_purchase_text(spark: SparkSession, path: str, out: str, strip_prefix: str | None = None) -> IngestOutput:
+    """Load raw feed text files (headerless, unquoted, 8 fields per line) into typed rows."""
+    from hubspan.sources.text_files import read_text_lines
+
+    return ingest_purchase_feed(read_text_lines(spark, path, strip_prefix, recursive=True), out)
+
+
+def ingest_point_text(spark: SparkSession, path: str, out: str, strip_prefix: str | None = None) -> IngestOutput:
+    """Load raw point text files (points/KIND/...) into numbered unit-weight vectors."""
+    from hubspan.sources.text_files import read_text_lines
+
+    return ingest_point_lines(read_text_lines(spark, path, strip_prefix, recursive=True), out)
+
+
 def ingest_purchase_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed purchase rows from the stored raw feed lines."""
     out = out or scratch_path(spark, "purchase-ingest")
@@ -70,7 +84,6 @@ def popularity_from_feed(
     lines = tables.purchase_lines(spark, folder)
     input_lines = lines.count()
     pairs = purchase_feed.feed_purchase_pairs(lines, country).distinct()
-    pairs = pairs.persist()
     pair_count = pairs.count()
     pop = pops.popularity_from_pairs(pairs)
     ranking = pops.top_products(pop, h) if h > 0 else pops.popularity_listing(pop)

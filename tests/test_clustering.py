@@ -202,3 +202,16 @@ def test_one_pass_pickup_job_matches_brute_force(spark, sf0001):
     assert [r["pickup_id"] for r in got] == [int(df["pickup_id"][c]) for c in want]
     report = job.report.first()
     assert report["num_guesses"] == len(ladder) and report["final_guess"] == ladder[-1][0]
+
+
+def test_weighted_objective_walks_weight(spark):
+    pts = points(spark, [0.0, 1.0, 10.0, 11.0, 100.0], weights=[1, 1, 2, 1, 3])
+    assigned = px.assign_nearest(pts, [(0, [0.0])])
+
+    def value(z):
+        return px.weighted_kcenter_objective(assigned, z).first()["objective"]
+
+    assert [value(z) for z in (0, 2, 3, 4, 5, 6, 7)] == [100.0, 100.0, 11.0, 10.0, 10.0, 1.0, 0.0]
+    unit = points(spark, LINE)
+    a = px.assign_nearest(unit, [(0, [0.0])])
+    assert px.weighted_kcenter_objective(a, 2).first()[0] == px.kcenter_objective(a, 2).first()[0]
