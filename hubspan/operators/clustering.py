@@ -39,7 +39,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubspan.functions.distance import distance, sq_distance, vector_dimension
+from hubspan.functions.distance import checked_vectors, distance, sq_distance, vector_dimension
 from hubspan.operators import kernels
 from hubspan.operators import proximity as px
 from hubspan.session import RollingState, cut_lineage
@@ -401,6 +401,7 @@ def kcenter_outliers(
     validate(k, z, alpha=alpha)
     if dim is None:
         dim = vector_dimension(points)
+    points = checked_vectors(points, dim)
     if n is None:
         n = points.count()
     validate(k, z, n, alpha)
@@ -629,6 +630,8 @@ def kcenter_outliers_coreset(
 ) -> Solution:
     """Two-round k-center with z outliers: per-shard coresets of m = k+z+1 points, then round 2."""
     validate(k, z, alpha=alpha, shards=shards)
+    if dim is not None:
+        points = checked_vectors(points, dim)
     if n is None:
         n = points.count()
     validate(k, z, n, alpha, shards)

@@ -7,7 +7,6 @@ pickups are unit-weight 2-D points (lat, lon) identified by pickup_id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hubspan.operators import clustering as cl
 from hubspan.session import cut_lineage

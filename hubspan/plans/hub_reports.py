@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hubspan.functions.distance import sq_distance
 from hubspan.operators import proximity as px
 from hubspan.sources import tables
 

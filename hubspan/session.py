@@ -38,6 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (shared) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique path under the checkpoint folder for one working table."""
     return f"{checkpoint_root(spark)}/hubspan-work/{label}-{uuid.uuid4().hex}"

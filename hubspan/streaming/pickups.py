@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hubspan.operators import clustering as cl
 from hubspan.operators import kernels
 from hubspan.operators import proximity as px
+from hubspan.session import path_exists
 from hubspan.streaming.common import overwrite_each_batch, run_to_end
 
 
@@ -112,11 +113,11 @@ def run_kcenter_outliers(
 
 
 def _versions(spark, path: str) -> list[int]:
+    if not path_exists(spark, path):
+        return []
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
     out = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
