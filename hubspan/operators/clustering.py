@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from hubspan.functions.distance import checked_vectors, distance, sq_distance, vector_dimension
 from hubspan.operators import kernels
 from hubspan.operators import proximity as px
-from hubspan.session import RollingState, cut_lineage
+from hubspan.session import RollingState, cut_lineage, sized_shuffles
 
 # The in-task kernels travel to Python workers by value, so executors need no
 # copy of this package.
@@ -410,22 +410,24 @@ def kcenter_outliers(
     size = merged.count()
     ladder = []
     if r0 == 0.0:
-        cover = greedy_cover_merged(merged, k, 0.0, dim, alpha, candidates, rows=size)
+        with sized_shuffles(points.sparkSession, size, ROWS_PER_PARTITION):
+            cover = greedy_cover_merged(merged, k, 0.0, dim, alpha, candidates, rows=size)
         ladder.append((1, 0.0, len(cover.picks), cover.uncovered_weight))
         if cover.uncovered_weight <= z:
             return Solution(cover.picks, ladder, r0, 0.0, n, size)
         raise RuntimeError("radius 0 left too much weight uncovered")
     r = r0
     batch = MAX_GUESS_BATCH
-    while len(ladder) < MAX_GUESSES:
-        radii = [r * (2.0**j) for j in range(batch)]
-        covers, work = greedy_covers_batch(merged, k, radii, dim, alpha, candidates, rows=size)
-        for cover in covers:
-            ladder.append((len(ladder) + 1, cover.radius, len(cover.picks), cover.uncovered_weight))
-            if cover.uncovered_weight <= z:
-                return Solution(cover.picks, ladder, r0, cover.radius, n, size)
-        r = radii[-1] * 2.0
-        batch = guess_batch_size(work[-1], size)
+    with sized_shuffles(points.sparkSession, size * MAX_GUESS_BATCH, ROWS_PER_PARTITION):
+        while len(ladder) < MAX_GUESSES:
+            radii = [r * (2.0**j) for j in range(batch)]
+            covers, work = greedy_covers_batch(merged, k, radii, dim, alpha, candidates, rows=size)
+            for cover in covers:
+                ladder.append((len(ladder) + 1, cover.radius, len(cover.picks), cover.uncovered_weight))
+                if cover.uncovered_weight <= z:
+                    return Solution(cover.picks, ladder, r0, cover.radius, n, size)
+            r = radii[-1] * 2.0
+            batch = guess_batch_size(work[-1], size)
     raise RuntimeError("no feasible radius found")
 
 

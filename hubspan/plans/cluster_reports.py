@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hubspan.operators import clustering as cl
-from hubspan.session import cut_lineage
+from hubspan.session import cut_lineage, sized_shuffles
 from hubspan.operators import proximity as px
 from hubspan.sources import tables
 
@@ -83,7 +83,9 @@ def greedy_cover(spark: SparkSession, folder: str, k: int = 9, radius: float = 4
     """One greedy cover of the feature points at a fixed radius guess."""
     pts = _features(spark, folder)
     merged = cut_lineage(cl.merge_repeats(pts))
-    cover = cl.greedy_cover_merged(merged, k, radius, FEATURE_DIM, alpha)
+    rows = merged.count()
+    with sized_shuffles(spark, rows, cl.ROWS_PER_PARTITION):
+        cover = cl.greedy_cover_merged(merged, k, radius, FEATURE_DIM, alpha, rows=rows)
     return spark.createDataFrame(
         [(p.center_rank, p.point_id, p.ball_weight, p.remaining_weight) for p in cover.picks],
         "center_rank int, point_id long, ball_weight long, remaining_weight long",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def sized_shuffles(spark: SparkSession, rows: int, rows_per_partition: int = 50_000):
+    """Within the block, shuffle into about ``rows / rows_per_partition`` partitions.
+
+    Iterative jobs run many small shuffles over a state of known size; splitting
+    a few thousand rows into hundreds of shuffle partitions costs more in task
+    overhead than the work itself. The count never drops below the default
+    parallelism nor rises above the session's own setting, which is restored on
+    exit.
+    """
+    key = "spark.sql.shuffle.partitions"
+    current = spark.conf.get(key)
+    wanted = max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition))
+    spark.conf.set(key, str(min(int(current), wanted)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, current)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (shared) file system."""
     jvm = spark.sparkContext._jvm
