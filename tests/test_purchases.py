@@ -89,3 +89,37 @@ def test_estimates_stay_within_their_bounds(spark, sf001):
     top = sketches.approx_top_products(df, 10).collect()
     cut = sorted(exact.values(), reverse=True)[9]
     assert len(top) == 10 and all(exact[r["product_id"]] >= 0.9 * cut for r in top)
+
+
+def test_feed_listing_and_country(spark, sf0001):
+    import duckdb
+
+    from hubspan.plans import ingest_jobs
+
+    report = ingest_jobs.popularity_from_feed(spark, sf0001, country="all", h=0)
+    listed = report.ranking.orderBy("position").collect()
+    assert [r["product_id"] for r in listed] == sorted(r["product_id"] for r in listed)
+    assert sum(r["popularity"] for r in listed) == report.pairs
+    n = duckdb.sql(f"SELECT count(*) FROM read_parquet('{sf0001}/purchase_lines.parquet')").fetchall()[0][0]
+    assert report.input_lines == n
+    uk = ingest_jobs.popularity_from_feed(spark, sf0001, country="United_Kingdom", h=5).ranking.collect()
+    assert len(uk) <= 5
+    with pytest.raises(ValueError):
+        ingest_jobs.popularity_from_feed(spark, sf0001, h=-1)
+    with pytest.raises(ValueError):
+        ingest_jobs.popularity_from_feed(spark, sf0001, partitions=0)
+
+
+def test_approximate_objective_is_within_its_rank_bound(spark, sf001):
+    import math
+
+    from hubspan.plans import hub_reports
+    from hubspan.operators import proximity as px
+
+    pts = hub_reports._pickups(spark, sf001)
+    assigned = px.assign_nearest(pts, hub_reports._centers(spark, sf001, "plan_d"))
+    d = sorted((r["distance"] for r in assigned.select("distance").collect()), reverse=True)
+    n, z = len(d), 100
+    e = math.ceil(0.001 * n)
+    est = hub_reports.approx_kcenter_objective(spark, sf001, "plan_d", z).first()["objective_estimate"]
+    assert d[min(n, z + 1 + e) - 1] <= est <= d[max(1, z + 1 - e) - 1]
