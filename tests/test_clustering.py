@@ -215,3 +215,63 @@ def test_weighted_objective_walks_weight(spark):
     unit = points(spark, LINE)
     a = px.assign_nearest(unit, [(0, [0.0])])
     assert px.weighted_kcenter_objective(a, 2).first()[0] == px.kcenter_objective(a, 2).first()[0]
+
+
+def test_per_base_solves_each_base_apart(spark, sf0001):
+    import duckdb
+
+    from hubspan.plans import cluster_jobs
+
+    df = duckdb.sql(
+        f"SELECT base, pickup_id, lat, lon FROM read_parquet('{sf0001}/pickups.parquet') WHERE base IS NOT NULL "
+        "ORDER BY pickup_id"
+    ).df()
+    k, z, shards = 5, 20, 4
+    got = cluster_jobs.kcenter_per_base(spark, sf0001, k, z, shards).collect()
+    for base, grp in df.groupby("base"):
+        p = grp[["lat", "lon"]].to_numpy()
+        ids = grp["pickup_id"].to_numpy()
+        mine = [r["pickup_id"] for r in sorted((r for r in got if r["base"] == base), key=lambda r: r["center_rank"])]
+        if len(p) <= z:
+            assert mine == []
+            continue
+        rows = []
+        for shard in range(shards):
+            idx = np.array([i for i in range(len(p)) if ids[i] % shards == shard])
+            if len(idx) == 0:
+                continue
+            chosen, weights = bf.farthest_first(p[idx], np.ones(len(idx), dtype=np.int64), k + z + 1)
+            rows += [(int(ids[idx][c]), p[idx][c], int(wt)) for c, wt in zip(chosen, weights)]
+        want, _ = bf.kcenter(np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), k, z, alpha=2.0)
+        assert mine == [rows[c][0] for c in want]
+
+
+def test_cluster_labels_flag_exactly_the_farthest(spark, sf0001):
+    from hubspan.plans import cluster_jobs
+
+    labels = cluster_jobs.cluster_labels(spark, sf0001, 10, 100, 8).collect()
+    ranked = sorted(labels, key=lambda r: (-r["distance"], r["pickup_id"]))
+    assert {r["pickup_id"] for r in ranked[:100]} == {r["pickup_id"] for r in labels if r["is_outlier"]}
+
+
+def test_stream_solver_keeps_a_bounded_summary(spark, sf0001, tmp_path):
+    from hubspan.session import scratch_path
+    from hubspan.sources import tables
+    from hubspan.streaming import pickups as spk
+    from hubspan.streaming.common import table_stream
+
+    pickups = tables.pickups(spark, sf0001)
+    folder = str(tmp_path / "in")
+    for i in range(3):
+        pickups.where(F.col("pickup_id") % 3 == i).coalesce(1).write.parquet(f"{folder}/part{i}")
+    work = scratch_path(spark, "test-stream-kcenter")
+    k, z = 10, 100
+    spk.run_kcenter_outliers(table_stream(spark, f"{folder}/part*/*.parquet", 1), f"{work}/store", f"{work}/ck", k, z, 8)
+    last = spk.latest_version(spark, f"{work}/store/summary")
+    summary = spark.read.parquet(f"{work}/store/summary/v={last}")
+    report = spark.read.parquet(f"{work}/store/report/v={last}").first()
+    centers = spark.read.parquet(f"{work}/store/centers/v={last}").collect()
+    assert last == 2 and report["n"] == pickups.count()
+    assert summary.count() <= 4 * (k + z + 1)
+    assert summary.agg(F.sum("weight")).first()[0] == pickups.count()
+    assert 1 <= len(centers) <= k
