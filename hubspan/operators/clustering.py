@@ -63,6 +63,8 @@ ROWS_PER_PARTITION = 50_000
 MAX_GUESS_BATCH = 4
 # Weighted pair count (summed ball weights) one guess may reach inside a batch.
 BATCH_PAIR_BUDGET = 20_000_000
+# Prefilter slack for the neighborhood of a pick (the exact test follows).
+NEAR_SLACK = 1.0 + 1e-9
 
 
 def guess_batch_size(last_work: int, rows: int) -> int:
@@ -71,15 +73,14 @@ def guess_batch_size(last_work: int, rows: int) -> int:
     Ball weights grow about fourfold per doubling of the radius in two
     dimensions (more in higher ones), so guesses are batched only while the
     projected work of the last guess in the batch stays within budget; once the
-    joins get heavy, guesses run one at a time and none is computed needlessly.
+    joins get heavy, guesses run one at a time, so guesses past the accepted one
+    are only ever computed while they are cheap.
     """
     work = max(last_work, rows)
     batch = 1
     while batch < MAX_GUESS_BATCH and work * 4 ** (batch + 1) <= BATCH_PAIR_BUDGET:
         batch += 1
     return batch
-# Prefilter slack for the neighborhood of a pick (the exact test follows).
-NEAR_SLACK = 1.0 + 1e-9
 
 
 def validate(k: int, z: int, n: int | None = None, alpha: float = 0.0, shards: int = 1) -> None:
