@@ -176,3 +176,22 @@ def top_products_described(purchases: DataFrame, products: DataFrame, h: int = 1
         top.join(catalog, "product_id", "left")
         .select("position", "product_id", "description", "list_price", "popularity")
     )
+
+
+def repeat_buyer_share(purchases: DataFrame) -> DataFrame:
+    """Per product: distinct buyers, buyers in two or more calendar months, and their share.
+
+    A loyalty view beside popularity. The (product, customer) grouping is
+    partially aggregated map-side like popularity, so a very popular product is
+    reduced before it is shuffled.
+    """
+    months = (
+        purchases.where(purchase_condition())
+        .select("product_id", "customer_id", F.trunc(F.to_date("transaction_ts"), "month").alias("month"))
+        .groupBy("product_id", "customer_id")
+        .agg(F.count_distinct("month").alias("_months"))
+    )
+    return months.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.sum(F.when(F.col("_months") >= 2, 1).otherwise(0)).cast("long").alias("repeat_buyers"),
+    ).withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))

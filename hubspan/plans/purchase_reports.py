@@ -191,3 +191,17 @@ def approx_top_products(spark: SparkSession, folder: str, h: int = 10) -> DataFr
     from hubspan.operators import sketches
 
     return sketches.approx_top_products(tables.purchases(spark, folder), h)
+
+
+def repeat_buyer_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the share of its buyers who bought it in two or more calendar months."""
+    return ops.repeat_buyer_share(tables.purchases(spark, folder))
+
+
+REPEAT_BUYER_SHARE_SQL = f"""
+SELECT product_id, count(*) AS buyers, CAST(sum(CASE WHEN months >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_buyers,
+       sum(CASE WHEN months >= 2 THEN 1 ELSE 0 END) / count(*) AS repeat_share
+FROM (SELECT product_id, customer_id, count(DISTINCT date_trunc('month', transaction_ts)) AS months
+      FROM purchases WHERE {PURCHASE} GROUP BY 1, 2)
+GROUP BY 1
+"""
