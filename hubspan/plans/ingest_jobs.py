@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hubspan.operators import purchases as pops
-from hubspan.session import scratch_path
+from hubspan.session import scratch_path, write_attempt
 from hubspan.sources import point_files, purchase_feed, tables
 
 
@@ -28,9 +28,11 @@ def ingest_purchase_feed(lines: DataFrame, out: str) -> IngestOutput:
     """Load feed lines once per (file_name, line_no) into a typed purchase table plus a quarantine."""
     spark = lines.sparkSession
     loaded, rejected = purchase_feed.load_purchase_lines(lines)
-    loaded.write.mode("overwrite").parquet(f"{out}/purchases")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return IngestOutput(spark.read.parquet(f"{out}/purchases"), spark.read.parquet(f"{out}/quarantine"), out)
+    loaded_path = write_attempt(loaded, f"{out}/purchases", 0)
+    rejected_path = write_attempt(rejected, f"{out}/quarantine", 0)
+    return IngestOutput(
+        spark.read.schema(loaded.schema).parquet(loaded_path), spark.read.schema(rejected.schema).parquet(rejected_path), out
+    )
 
 
 def ingest_purchase_text(spark: SparkSession, path: str, out: str, strip_prefix: str | None = None) -> IngestOutput:
@@ -111,9 +113,12 @@ def ingest_point_lines(lines: DataFrame, out: str) -> IngestOutput:
     """Point table (numbered by file_name, line_no) plus a quarantine of rejected lines."""
     spark = lines.sparkSession
     pts, rejected = point_files.split_point_lines(lines)
-    point_files.number_points(pts).write.mode("overwrite").parquet(f"{out}/points")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return IngestOutput(spark.read.parquet(f"{out}/points"), spark.read.parquet(f"{out}/quarantine"), out)
+    numbered = point_files.number_points(pts)
+    points_path = write_attempt(numbered, f"{out}/points", 0)
+    rejected_path = write_attempt(rejected, f"{out}/quarantine", 0)
+    return IngestOutput(
+        spark.read.schema(numbered.schema).parquet(points_path), spark.read.schema(rejected.schema).parquet(rejected_path), out
+    )
 
 
 def ingest_point_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

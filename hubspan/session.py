@@ -66,6 +66,58 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def write_attempt(df: DataFrame, base: str, batch: int) -> str:
+    """Write ``df`` once, to a new attempt folder of ``batch`` under ``base``, and commit it.
+
+    Nothing is overwritten or removed: a batch run again (after a failure or a
+    replay) writes a new attempt, and readers take one committed attempt per
+    batch (see :func:`committed_attempts`). The commit row is written after the
+    data, so an attempt cut short is never read.
+    """
+    spark = df.sparkSession
+    tag = uuid.uuid4().hex
+    path = f"{base}/batch={batch}/attempt={tag}"
+    df.write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(int(batch), tag, path)], "batch int, attempt string, path string").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{base}/commits/{tag}")
+    return path
+
+
+def committed_attempts(spark: SparkSession, base: str) -> dict[int, str]:
+    """batch -> path of one committed attempt (the earliest-named), for every committed batch."""
+    if not path_exists(spark, f"{base}/commits"):
+        return {}
+    chosen: dict[int, tuple[str, str]] = {}
+    commits = (
+        spark.read.option("recursiveFileLookup", "true")
+        .schema("batch int, attempt string, path string")
+        .parquet(f"{base}/commits")
+    )
+    for row in commits.collect():
+        b = int(row["batch"])
+        if b not in chosen or row["attempt"] < chosen[b][0]:
+            chosen[b] = (row["attempt"], row["path"])
+    return {b: p for b, (_, p) in chosen.items()}
+
+
+def read_latest(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """The committed attempt of the highest batch number (a complete result per batch)."""
+    paths = committed_attempts(spark, base)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(paths[max(paths)])
+
+
+def read_committed(spark: SparkSession, base: str, schema: str, batches=None) -> DataFrame:
+    """Union of one committed attempt per batch (optionally only ``batches``)."""
+    paths = committed_attempts(spark, base)
+    chosen = [p for b, p in sorted(paths.items()) if batches is None or b in batches]
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*chosen)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique path under the checkpoint folder for one working table."""
     return f"{checkpoint_root(spark)}/hubspan-work/{label}-{uuid.uuid4().hex}"

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from hubspan.operators import clustering as cl
 from hubspan.operators import kernels
 from hubspan.operators import proximity as px
-from hubspan.session import path_exists
-from hubspan.streaming.common import overwrite_each_batch, run_to_end
+from hubspan.session import committed_attempts, read_committed, write_attempt
+from hubspan.streaming.common import commit_each_result, run_to_end
 
 
 def tagged_pickups(pickups: DataFrame, centers: list) -> DataFrame:
@@ -33,7 +33,7 @@ def run_nearest_hub(pickups: DataFrame, centers: list, sink: str, checkpoint: st
 
 def run_hub_loads(pickups: DataFrame, centers: list, sink: str, checkpoint: str) -> None:
     counts = tagged_pickups(pickups, centers).groupBy("center_rank").agg(F.count(F.lit(1)).alias("pickups"))
-    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(sink)), checkpoint)
+    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(commit_each_result(sink)), checkpoint)
 
 
 def _merge_summary(size: int):
@@ -56,6 +56,10 @@ def _merge_summary(size: int):
     return run
 
 
+CENTER_SCHEMA = "center_rank int, pickup_id long, lat double, lon double"
+REPORT_SCHEMA = "n long, summary_rows long, initial_guess double, final_guess double, num_guesses int"
+
+
 def run_kcenter_outliers(
     pickups: DataFrame, store: str, checkpoint: str, k: int = 10, z: int = 100, shards: int = 8, summary_size: int | None = None
 ) -> None:
@@ -66,7 +70,7 @@ def run_kcenter_outliers(
     most ``summary_size`` rows (weights summed into the nearest kept point), in
     the merge-and-reduce style of composable coresets. The round-2 solver with
     slack runs on the summary after each batch. The summary, centers and a
-    report are written under batch-numbered versions of ``store``.
+    report are committed per micro-batch under ``store``.
     """
     cl.validate(k, z, shards=shards)
     size = summary_size or 4 * (k + z + 1)
@@ -81,18 +85,18 @@ def run_kcenter_outliers(
         fresh = cl.coreset_order(cl.weighted_coreset(pts, k + z + 1, shards, 2)).select(
             (F.col("oid") + F.lit(1 << 62)).alias("oid"), "point_id", "vec", "weight"
         )
-        previous = [b for b in _versions(spark, f"{store}/summary") if b < batch_id]
+        previous = [b for b in committed_attempts(spark, f"{store}/report") if b < batch_id]
         if previous:
-            old = cl.coreset_order(spark.read.parquet(f"{store}/summary/v={max(previous)}")).select(
+            last = max(previous)
+            old = cl.coreset_order(read_committed(spark, f"{store}/summary", cl.CORESET_SCHEMA, {last})).select(
                 "oid", "point_id", "vec", "weight"
             )
             fresh = old.unionByName(fresh)
-            seen = spark.read.parquet(f"{store}/report/v={max(previous)}").first()["n"]
+            seen = read_committed(spark, f"{store}/report", REPORT_SCHEMA, {last}).first()["n"]
         else:
             seen = 0
         merged = fresh.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(_merge_summary(size), cl.CORESET_SCHEMA)
-        merged.write.mode("overwrite").parquet(f"{store}/summary/v={batch_id}")
-        summary = spark.read.parquet(f"{store}/summary/v={batch_id}")
+        summary = spark.read.schema(cl.CORESET_SCHEMA).parquet(write_attempt(merged, f"{store}/summary", batch_id))
         n = seen + pts.count()
         total = summary.agg(F.sum("weight")).first()[0] or 0
         if total > z:
@@ -101,31 +105,16 @@ def run_kcenter_outliers(
             guess = (float(sol.initial_guess), float(sol.final_guess), sol.num_guesses)
         else:
             rows, guess = [], (None, None, 0)
-        spark.createDataFrame(rows, "center_rank int, pickup_id long, lat double, lon double").write.mode(
-            "overwrite"
-        ).parquet(f"{store}/centers/v={batch_id}")
-        spark.createDataFrame(
-            [(n, summary.count()) + guess],
-            "n long, summary_rows long, initial_guess double, final_guess double, num_guesses int",
-        ).write.mode("overwrite").parquet(f"{store}/report/v={batch_id}")
+        write_attempt(spark.createDataFrame(rows, CENTER_SCHEMA), f"{store}/centers", batch_id)
+        # the report commits last: a batch counts as done once its report is committed
+        write_attempt(spark.createDataFrame([(n, summary.count()) + guess], REPORT_SCHEMA), f"{store}/report", batch_id)
 
     run_to_end(pickups.writeStream.foreachBatch(step), checkpoint)
 
 
-def _versions(spark, path: str) -> list[int]:
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("v="):
-            out.append(int(name[2:]))
-    return out
-
-
-def latest_version(spark, path: str) -> int | None:
-    v = _versions(spark, path)
-    return max(v) if v else None
+def latest_centers(spark, store: str) -> DataFrame:
+    """Centers after the last committed micro-batch of the streaming solver."""
+    done = committed_attempts(spark, f"{store}/report")
+    if not done:
+        return spark.createDataFrame([], CENTER_SCHEMA)
+    return read_committed(spark, f"{store}/centers", CENTER_SCHEMA, {max(done)})

@@ -267,10 +267,13 @@ def test_stream_solver_keeps_a_bounded_summary(spark, sf0001, tmp_path):
     work = scratch_path(spark, "test-stream-kcenter")
     k, z = 10, 100
     spk.run_kcenter_outliers(table_stream(spark, f"{folder}/part*/*.parquet", 1), f"{work}/store", f"{work}/ck", k, z, 8)
-    last = spk.latest_version(spark, f"{work}/store/summary")
-    summary = spark.read.parquet(f"{work}/store/summary/v={last}")
-    report = spark.read.parquet(f"{work}/store/report/v={last}").first()
-    centers = spark.read.parquet(f"{work}/store/centers/v={last}").collect()
+    from hubspan.session import committed_attempts, read_committed
+    from hubspan.operators.clustering import CORESET_SCHEMA
+
+    last = max(committed_attempts(spark, f"{work}/store/report"))
+    summary = read_committed(spark, f"{work}/store/summary", CORESET_SCHEMA, {last})
+    report = read_committed(spark, f"{work}/store/report", spk.REPORT_SCHEMA, {last}).first()
+    centers = spk.latest_centers(spark, f"{work}/store").collect()
     assert last == 2 and report["n"] == pickups.count()
     assert summary.count() <= 4 * (k + z + 1)
     assert summary.agg(F.sum("weight")).first()[0] == pickups.count()
