@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hubspan.session import scratch_path
 
@@ -38,3 +39,21 @@ def arrow_rows(names: list[str], types: list[pa.DataType], rows: list[tuple]) ->
     """A batch of row tuples."""
     columns = list(zip(*rows)) if rows else [[] for _ in names]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def add_text_columns(df: DataFrame, schema: str, compute: Callable[[list[bytes]], list[pa.Array]]) -> DataFrame:
+    """``df`` with the columns of ``schema`` after its own, worked out from ``text``.
+
+    ``compute`` takes the texts of a batch as UTF-8 bytes (null: empty) and returns
+    one Arrow array per new column. Columns of ``df`` with a new name are replaced.
+    """
+    new = df.sparkSession.createDataFrame([], schema).schema
+    names = new.names
+    rows = df.drop(*names)
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *compute(texts)], [*batch.schema.names, *names])
+
+    return rows.mapInArrow(each, StructType(rows.schema.fields + new.fields))
