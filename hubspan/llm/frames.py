@@ -41,8 +41,9 @@ def arrow_rows(names: list[str], types: list[pa.DataType], rows: list[tuple]) ->
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def add_text_columns(df: DataFrame, schema: str, compute: Callable[[list[bytes]], list[pa.Array]]) -> DataFrame:
-    """``df`` with the columns of ``schema`` after its own, worked out from ``text``.
+def add_text_columns(df: DataFrame, schema: str, compute: Callable[[list[bytes]], list[pa.Array]],
+                     column: str = "text") -> DataFrame:
+    """``df`` with the columns of ``schema`` after its own, worked out from a text ``column``.
 
     ``compute`` takes the texts of a batch as UTF-8 bytes (null: empty) and returns
     one Arrow array per new column. Columns of ``df`` with a new name are replaced.
@@ -53,7 +54,7 @@ def add_text_columns(df: DataFrame, schema: str, compute: Callable[[list[bytes]]
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
+            texts = [t or b"" for t in batch[column].cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, *compute(texts)], [*batch.schema.names, *names])
 
     return rows.mapInArrow(each, StructType(rows.schema.fields + new.fields))

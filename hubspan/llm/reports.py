@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubspan.llm import exact_dedup, language_id, packing, simhash, substring_dedup, toxicity
+from hubspan.llm import exact_dedup, language_id, main_text, packing, permutation_index, piece_model, simhash
+from hubspan.llm import substring_dedup, toxicity
 from hubspan.sources.tables import read_table
 
 
@@ -21,6 +22,19 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds))
 
 
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as vocabulary pieces and back: doc_id, n_ids, ids, decoded_sha256.
+
+    The last is the SHA-256 of the text that the ids decode to.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = piece_model.read_piece_model(f.read())
+    encoded = piece_model.encode_pieces(read_table(spark, folder, "documents"), model)
+    return piece_model.decode_pieces(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from two folds of three: doc_id, held_out, lang_pred, score."""
     docs = read_table(spark, folder, "documents")
@@ -60,3 +74,14 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    return permutation_index.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_page_model(pages))
