@@ -27,9 +27,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = stored(both(links.select("a", "b")), "links")
     moves: list[DataFrame] = []
     while not links.isEmpty():
-        turn = F.lit(len(moves))
-        first = F.least(F.struct(F.xxhash64("a", turn), "a"), F.min(F.struct(F.xxhash64("b", turn), "b")))
-        moved = stored(links.groupBy("a").agg(first["a"].alias("to")).withColumnRenamed("a", "node"), "moves")
+        ranked = lambda node: F.struct(F.xxhash64(node, F.lit(len(moves))).alias("rank"), F.col(node).alias("to"))
+        first = F.least(ranked("a"), F.min(ranked("b")))["to"]
+        moved = stored(links.groupBy("a").agg(first.alias("to")).withColumnRenamed("a", "node"), "moves")
         moves.append(moved)
         ends = links.join(moved.select(F.col("node").alias("a"), F.col("to").alias("new_a")), "a").join(
             moved.select(F.col("node").alias("b"), F.col("to").alias("new_b")), "b"
