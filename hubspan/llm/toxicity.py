@@ -27,6 +27,8 @@ STEM_BYTES = 5
 TABLE_BITS = 20
 #: What each word costs a segment.
 DRIFT = 0.1
+#: Labelled texts that are counted, at most about so many of each label. Their ids are small enough to broadcast.
+COUNTED_TEXTS = 200_000
 #: Texts that the extreme-value law and the final score are fitted on, at most about so many of each label.
 CALIBRATION_TEXTS = 5000
 
@@ -148,16 +150,20 @@ def excess(words: int, segments: list[tuple[int, int, float]], location: float,
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
-    Counts cover all labelled texts but a tenth, chosen by a hash of the text, of
-    which a bounded sample fits the extreme-value law and the final score. Near
+    Labelled rows beyond ``COUNTED_TEXTS`` of each label are sampled, so texts are
+    never moved to meet their labels. A tenth of them, chosen by a hash of the text,
+    is not counted but fits the extreme-value law and the final score. Near
     copies count once. Rows without text or label are left out. Without toxic or without other texts the
     model finds nothing toxic.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    limit = F.when(F.col("toxic") == 1, COUNTED_TEXTS / sizes.get(1, 1)).otherwise(COUNTED_TEXTS / sizes.get(0, 1))
+    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * limit)
     texts = docs.where("text is not null").select("doc_id", text_bytes())
     part = F.pmod(F.xxhash64("text"), F.lit(10))
-    single = known.join(first_of_copies(texts.join(known, "doc_id", "left_semi")), "doc_id")
-    joined = texts.join(stored(single, "labelled-texts"), "doc_id").select("toxic", "text", part.alias("part"))
+    single = known.join(first_of_copies(texts.join(F.broadcast(known), "doc_id", "left_semi")), "doc_id")
+    joined = texts.join(F.broadcast(stored(single, "labelled-texts")), "doc_id").select("toxic", "text", part.alias("part"))
     toxic, other, toxic_texts, other_texts = count_stems(joined.where("part > 0").select("toxic", "text"))
     if not toxic_texts or not other_texts:
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 0.0, 1.0, 0.0, -3.0)
