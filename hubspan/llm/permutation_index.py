@@ -48,7 +48,8 @@ class PivotFiles:
         order = self.order(lifted)
         by_pivot = np.argsort(order, axis=None, kind="stable")
         self.member, self.place = np.divmod(by_pivot, self.length)
-        self.begins = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
+        self.gain = (2 * (self.length - self.place)).astype(np.int32)
+        self.begins = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1)).tolist()
 
     def order(self, lifted: np.ndarray) -> np.ndarray:
         return np.argsort(-(lifted @ self.pivots.T), axis=1, kind="stable")[:, : self.length]
@@ -58,10 +59,10 @@ class PivotFiles:
 
         Only pivots in both orders bring it below its maximum, each by twice what its later place lacks to the last.
         """
-        far = np.full(self.size, self.length * (self.length + 1), np.int64)
+        far = np.full(self.size, self.length * (self.length + 1), np.int32)
         for at, pivot in enumerate(query_order.tolist()):
             file = slice(self.begins[pivot], self.begins[pivot + 1])
-            far[self.member[file]] -= 2 * (self.length - np.maximum(self.place[file], at))
+            far[self.member[file]] -= np.minimum(self.gain[file], np.int32(2 * (self.length - at)))
         return far
 
 
@@ -100,16 +101,22 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         block, query = np.stack(members["embedding"]), np.stack(asking["embedding"])
         ids = members["ids"].to_numpy()
+
+        def closest(near: np.ndarray, vector: np.ndarray) -> np.ndarray:
+            """Those of ``near`` with the k + 1 largest inner products, ties and rounding allowed for."""
+            rough = block[near] @ vector
+            least = np.partition(rough, -min(len(near), k + 1))[-min(len(near), k + 1)]
+            return near[rough >= least - 1e-9 * abs(least)]
+
         files = PivotFiles(lift(block, longest), pivots.value)
         orders = files.order(np.column_stack([query, np.zeros(len(query))]))
         ranked = min(len(block), max(RERANK_LEAST, k + 1, int(RERANK_SHARE * len(block))))
         found = []
         for query_id, vector, order in zip(asking["vec_id"].tolist(), query, orders):
             near = np.argpartition(files.footrule(order), ranked - 1)[:ranked]
-            scores = (block[near] * vector).sum(axis=1)
-            best = np.argsort(-scores, kind="stable")[: k + 1]
-            best = np.flatnonzero(scores >= scores[best[-1]])  # ties of the last included
-            pairs = sorted((-scores[i], v) for i in best for v in ids[near[i]] if v != query_id)[:k]
+            near = closest(near, vector)
+            scores = (block[near] * vector).sum(axis=1)  # alike for a pair wherever it is worked out
+            pairs = sorted((-scores[i], v) for i in range(len(near)) for v in ids[near[i]] if v != query_id)[:k]
             found.extend((query_id, v, -s) for s, v in pairs)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
