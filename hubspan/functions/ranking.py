@@ -17,7 +17,7 @@ from hubspan.session import cut_lineage
 
 
 def ordered_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add ``name`` = 1-based position of each row under ``order`` (must be a total order)."""
+    """Add ``name`` (long) = 1-based position of each row under ``order`` (must be a total order)."""
     numbered = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -36,7 +36,7 @@ def ordered_positions(df: DataFrame, order: list[Column], name: str = "position"
     # one row per partition: a bounded broadcast
     return (
         numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_seq") - F.col("_first") + F.col("_offset") + 1).cast("int"))
+        .withColumn(name, (F.col("_seq") - F.col("_first") + F.col("_offset") + 1).cast("long"))
         .drop("_part", "_seq", "_first", "_offset")
     )
 

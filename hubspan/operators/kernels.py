@@ -95,7 +95,7 @@ def solve_local(order, ids, vecs, weights, k: int, z: int, alpha: float, candida
     seen = set()
     firsts = []
     for i in range(n):
-        key = vecs[i].tobytes()
+        key = (vecs[i] + 0.0).tobytes()  # -0.0 equals 0.0
         if key in seen:
             continue
         seen.add(key)

@@ -72,7 +72,7 @@ def nearest_sq_expr(centers: list[tuple[int, list[float]]], vec: str = "vec") ->
 def nearest_center_expr(centers: list[tuple[int, list[float]]], vec: str = "vec") -> Column:
     """struct(sq, center_rank) of the nearest center; equal distance goes to the smaller rank.
 
-    Structs compare field by field, so ``least`` over struct(sq, rank) breaks
+    Structs compare field by field, so ``least`` over struct(distance, rank) breaks
     distance ties by the smaller rank.
     """
     if not centers:
@@ -83,11 +83,11 @@ def nearest_center_expr(centers: list[tuple[int, list[float]]], vec: str = "vec"
             F.transform(
                 _center_array(centers),
                 lambda c: F.struct(
-                    sq_distance(F.col(vec), c.getField("v"), dim).alias("sq"), c.getField("r").alias("center_rank")
+                    F.sqrt(sq_distance(F.col(vec), c.getField("v"), dim)).alias("distance"), c.getField("r").alias("center_rank")
                 ),
             )
         )
-    terms = [F.struct(sq_distance(vec, c).alias("sq"), F.lit(r).alias("center_rank")) for r, c in centers]
+    terms = [F.struct(F.sqrt(sq_distance(vec, c)).alias("distance"), F.lit(r).alias("center_rank")) for r, c in centers]
     return terms[0] if len(terms) == 1 else F.least(*terms)
 
 
@@ -102,7 +102,7 @@ def assign_nearest(points: DataFrame, centers, vec: str = "vec") -> DataFrame:
     return (
         points.withColumn("_near", near)
         .withColumn("center_rank", F.col("_near.center_rank").cast("int"))
-        .withColumn("distance", F.sqrt(F.col("_near.sq")))
+        .withColumn("distance", F.col("_near.distance"))
         .drop("_near")
     )
 

@@ -83,7 +83,7 @@ def top_products(pop: DataFrame, h: int = 10) -> DataFrame:
 def popularity_listing(pop: DataFrame) -> DataFrame:
     """Every product with its popularity, position by ascending product_id as text."""
     return ordered_positions(pop, [F.col("product_id").asc()]).select(
-        "position", "product_id", "popularity"
+        F.col("position").cast("int"), "product_id", "popularity"
     )
 
 
@@ -161,7 +161,7 @@ def catalog_popularity_listing(purchases: DataFrame, products: DataFrame) -> Dat
         F.coalesce(F.col("popularity"), F.lit(0)).cast("long").alias("popularity"),
     )
     return ordered_positions(listed, [F.col("product_id").asc()]).select(
-        "position", "product_id", "description", "popularity"
+        F.col("position").cast("int"), "product_id", "description", "popularity"
     )
 
 

@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from hubspan.functions.ranking import top_positions
 from hubspan.operators.purchases import purchase_condition
 
-# Relative standard deviations; the stated bounds (5% per product, 2% for all
-# pairs) are at least four standard deviations away.
-BUYERS_RSD = 0.01
+# Per product, a sketch of 2^14 registers: nearly exact for few buyers, and six
+# standard deviations within the stated 5% for many.
+BUYERS_LOG2_REGISTERS = 14
+# Relative standard deviation; the stated 2% for all pairs is four of them away.
 PAIRS_RSD = 0.005
 
 
-def approx_product_buyers(purchases: DataFrame, rsd: float = BUYERS_RSD) -> DataFrame:
+def approx_product_buyers(purchases: DataFrame, registers: int = BUYERS_LOG2_REGISTERS) -> DataFrame:
     """Estimated distinct buyers per purchased product."""
     return (
         purchases.where(purchase_condition())
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(registers))).cast("double").alias("buyers_estimate"))
     )
 
 
@@ -36,8 +37,8 @@ def approx_pair_count(purchases: DataFrame, rsd: float = PAIRS_RSD) -> DataFrame
     )
 
 
-def approx_top_products(purchases: DataFrame, h: int = 10, rsd: float = BUYERS_RSD) -> DataFrame:
+def approx_top_products(purchases: DataFrame, h: int = 10, registers: int = BUYERS_LOG2_REGISTERS) -> DataFrame:
     """The h products of highest estimated popularity, position from 1."""
-    est = approx_product_buyers(purchases, rsd)
+    est = approx_product_buyers(purchases, registers)
     order = [F.col("buyers_estimate").desc(), F.col("product_id").asc()]
     return top_positions(est, order, h).select("position", "product_id", "buyers_estimate")

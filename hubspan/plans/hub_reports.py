@@ -222,9 +222,9 @@ def uncovered_weight(spark: SparkSession, folder: str, radius: float = 0.02) ->
     """Per hub set, the number of pickups farther than a radius from all its centers."""
     sets = _all_sets(spark, folder)
     dists = _per_set_distances(_pickups(spark, folder), sets)
-    return dists.groupBy("set_id").agg(
-        F.sum(F.when(F.col("distance") > F.lit(float(radius)), 1).otherwise(0)).cast("long").alias("uncovered")
-    )
+    far = dists.where(F.col("distance") > F.lit(float(radius))).groupBy("set_id").agg(F.count(F.lit(1)).alias("uncovered"))
+    names = tables.hub_sets(spark, folder).select("set_id").distinct()
+    return names.join(far, "set_id", "left").select("set_id", F.coalesce("uncovered", F.lit(0).cast("long")).alias("uncovered"))
 
 
 UNCOVERED_WEIGHT_SQL = f"""

@@ -66,7 +66,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def write_attempt(df: DataFrame, base: str, batch: int) -> str:
+def write_attempt(df: DataFrame, base: str, batch: int, tag: str | None = None) -> str:
     """Write ``df`` once, to a new attempt folder of ``batch`` under ``base``, and commit it.
 
     Nothing is overwritten or removed: a batch run again (after a failure or a
@@ -75,7 +75,7 @@ def write_attempt(df: DataFrame, base: str, batch: int) -> str:
     data, so an attempt cut short is never read.
     """
     spark = df.sparkSession
-    tag = uuid.uuid4().hex
+    tag = tag or uuid.uuid4().hex
     path = f"{base}/batch={batch}/attempt={tag}"
     df.write.mode("errorifexists").parquet(path)
     spark.createDataFrame([(int(batch), tag, path)], "batch int, attempt string, path string").coalesce(1).write.mode(
