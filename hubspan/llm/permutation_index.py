@@ -2,7 +2,7 @@
 
 A vector is represented by its nearest pivots in order of nearness; close vectors
 see the pivots in similar order. Each block of vectors posts its members in one
-inverted file per pivot, with the pivot's place in their order. A query walks the
+inverted file per pivot, with the pivot's place in their order. A query reads the
 files of its own nearest pivots and adds up how far the places differ (the footrule
 distance). The closest by footrule are then ranked by the true inner product.
 
@@ -21,7 +21,7 @@ from hubspan.llm.frames import stored
 
 PIVOTS = 512
 #: How many of its nearest pivots represent a vector.
-ORDER_LENGTH = 128
+ORDER_LENGTH = 128  # at most 255, so that sums of places fit 16 bits
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 1024
 #: Ranked by inner product: this share of a block, at least so many.
 RERANK_SHARE, RERANK_LEAST = 0.15, 400
@@ -40,30 +40,31 @@ def lift(vectors: np.ndarray, longest: float) -> np.ndarray:
 
 
 class PivotFiles:
-    """Inverted files of one block of vectors."""
+    """Inverted files of one block of vectors: for each pivot, what its place is worth to every member.
+
+    First place is worth the most, one less each place on; 0 for members without the pivot.
+    """
 
     def __init__(self, lifted: np.ndarray, pivots: np.ndarray):
-        self.pivots, self.size = pivots, len(lifted)
-        self.length = min(ORDER_LENGTH, len(pivots))
-        order = self.order(lifted)
-        by_pivot = np.argsort(order, axis=None, kind="stable")
-        self.member, self.place = np.divmod(by_pivot, self.length)
-        self.gain = (2 * (self.length - self.place)).astype(np.int32)
-        self.begins = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1)).tolist()
+        self.pivots, self.length = pivots, min(ORDER_LENGTH, len(pivots))
+        worth = np.arange(self.length, 0, -1, dtype=np.uint16)
+        self.files = np.zeros((len(pivots), len(lifted)), np.uint16)
+        self.files[self.order(lifted), np.arange(len(lifted))[:, None]] = worth
+        self.own = np.repeat(worth[:, None], len(lifted), axis=1)  # written out, as NumPy is slow with one value a row
 
     def order(self, lifted: np.ndarray) -> np.ndarray:
-        return np.argsort(-(lifted @ self.pivots.T), axis=1, kind="stable")[:, : self.length]
+        """The nearest pivots of each vector, nearest first."""
+        far = -(lifted @ self.pivots.T)
+        near = np.argpartition(far, self.length - 1, axis=1)[:, : self.length]
+        return np.take_along_axis(near, np.argsort(np.take_along_axis(far, near, 1), axis=1, kind="stable"), 1)
 
     def footrule(self, query_order: np.ndarray) -> np.ndarray:
         """Footrule distance of each member's pivot order from the query's; a pivot missing in one counts as last there.
 
-        Only pivots in both orders bring it below its maximum, each by twice what its later place lacks to the last.
+        Only pivots in both orders bring it below its maximum, each by twice what its later place is worth.
         """
-        far = np.full(self.size, self.length * (self.length + 1), np.int32)
-        for at, pivot in enumerate(query_order.tolist()):
-            file = slice(self.begins[pivot], self.begins[pivot + 1])
-            far[self.member[file]] -= np.minimum(self.gain[file], np.int32(2 * (self.length - at)))
-        return far
+        shared = np.minimum(self.files[query_order], self.own).sum(axis=0, dtype=np.uint16)
+        return self.length * (self.length + 1) - 2 * shared.astype(np.int32)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:

@@ -84,6 +84,17 @@ def test_nearest_neighbours_of_few_rows(frame):
             assert [r.vec_id for r in found.where(F.col("query_id") == q).orderBy("rank").collect()] == [i for _, i in best]
 
 
+def test_footrule_is_the_sum_of_place_differences():
+    rng = np.random.default_rng(7)
+    files = permutation_index.PivotFiles(rng.normal(size=(40, 6)), rng.normal(size=(300, 6)))
+    query = files.order(rng.normal(size=(1, 6)))[0].tolist()
+    places = np.argsort(-files.files.astype(int), axis=0, kind="stable")[: files.length].T.tolist()
+    last = files.length
+    place = lambda order, pivot: order.index(pivot) if pivot in order else last
+    expected = [sum(abs(place(query, p) - place(m, p)) for p in range(300)) for m in places]
+    assert files.footrule(np.array(query)).tolist() == expected
+
+
 def test_main_text_choice_is_consistent():
     parents, odds = [-1, 0, 1, 1, 0, 4], np.array([0, 2.0, 1.0, -3.0, -5.0, 2.0])
     assert main_text.consistent_choice(parents, odds).tolist()[1:4] == [True, True, False]
