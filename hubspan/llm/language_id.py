@@ -137,11 +137,15 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
             rows = [_features(gram_slots(t.as_py()), known.value) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([u.astype(np.int32) for u, _ in rows], pa.list_(pa.int32())),
-                 pa.array([v.astype(np.float32) for _, v in rows], pa.list_(pa.float32()))], ["lang", "used", "values"])
+                 pa.array([v.astype(np.float32) for _, v in rows], pa.list_(pa.float32())), batch.column(2)],
+                ["lang", "used", "values", "at"])
 
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")]
-    sample = texts.where(drawn).mapInArrow(each, "lang string, used array<int>, values array<float>").toArrow()
+    # copies share a hash and are drawn together, so they count once; sorted, to learn alike whatever order rows come in
+    drawn_once = texts.where(drawn).distinct().select("lang", "text", F.xxhash64("text").alias("at"))
+    sample = drawn_once.mapInArrow(each, "lang string, used array<int>, values array<float>, at long").toArrow()
+    sample = sample.sort_by([("at", "ascending"), ("lang", "ascending")])
     languages = sorted(sizes)
     rows = [(u.values.to_numpy().astype(np.int64), v.values.to_numpy().astype(float))
             for u, v in zip(sample["used"], sample["values"])]

@@ -205,8 +205,9 @@ def fit_page_model(pages: DataFrame) -> BoostedTrees | None:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.int32())], ["features", "label"])
 
-    found = pages.where(F.col("html").isNotNull() & drawn).select(text_bytes("html")).mapInArrow(
-        each, "features array<double>, label int").toArrow()
+    # copies share a hash and are drawn together, so they count once
+    sample = pages.where(F.col("html").isNotNull() & drawn).select(text_bytes("html")).distinct()
+    found = sample.sortWithinPartitions(F.xxhash64("html")).mapInArrow(each, "features array<double>, label int").toArrow()
     if not len(found):
         return None
     return fit_trees(np.array(found["features"].to_pylist()), found["label"].to_numpy().astype(float))
