@@ -36,7 +36,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubspan.functions.distance import checked_vectors, distance, sq_distance, vector_dimension
@@ -51,8 +51,8 @@ cloudpickle.register_pickle_by_value(kernels)
 # A coreset of at most this many rows is solved inside one task (distance
 # matrix of LOCAL_SOLVE_ROWS^2 doubles, 200 MB at 5,000 rows).
 LOCAL_SOLVE_ROWS = 5000
-# A shard of at most this many rows runs farthest-first inside one task.
-LOCAL_SHARD_ROWS = 2_000_000
+# A shard of at most this many coordinates (160 MB) runs farthest-first inside one task.
+LOCAL_SHARD_VALUES = 20_000_000
 # Safety stop for the doubling ladder; 2**200 spans any double-precision range.
 MAX_GUESSES = kernels.MAX_GUESSES
 # Steps between reliable checkpoints of an iterative state.
@@ -117,15 +117,19 @@ def first_distinct_vectors(points: DataFrame, m: int, order_col: str = "point_id
 
 
 def initial_radius_df(points: DataFrame, k: int, z: int, dim: int, order_col: str = "point_id") -> DataFrame:
-    """One row: half the smallest distance among the first k+z+1 distinct vectors; 0 if one."""
-    m = k + z + 1
-    firsts = first_distinct_vectors(points, m, order_col)
-    a = firsts.select(F.col(order_col).alias("_a"), F.col("vec").alias("_av"))
-    b = firsts.select(F.col(order_col).alias("_b"), F.col("vec").alias("_bv"))
-    pairs = a.join(b, F.col("_a") < F.col("_b"))
-    return pairs.agg(
-        F.coalesce(F.min(distance("_av", "_bv", dim)) / 2.0, F.lit(0.0)).cast("double").alias("initial_radius")
-    )
+    """One row: half the smallest distance among the first k+z+1 distinct vectors; 0 if one.
+
+    The closest neighbors along each coordinate bound the smallest distance from
+    above; a radius join at that bound then finds it without comparing all pairs.
+    """
+    firsts = cut_lineage(first_distinct_vectors(points, k + z + 1, order_col).select(F.col(order_col).alias("_a"), "vec"))
+    before = [F.lag("vec").over(Window.orderBy(F.col("vec")[i], "_a")) for i in range(dim)]  # over k+z+1 rows at most
+    steps = firsts.select("vec", *[b.alias(f"_v{i}") for i, b in enumerate(before)])
+    bound = steps.agg(F.min(F.array_min(F.array(*[distance("vec", f"_v{i}", dim) for i in range(dim)])))).first()[0]
+    if bound is None:
+        return points.sparkSession.createDataFrame([(0.0,)], "initial_radius double")
+    pairs = px.distance_join(firsts, firsts.withColumnRenamed("_a", "_b"), bound, dim).where("_a < _b")
+    return pairs.agg(F.coalesce(F.min("distance") / 2.0, F.lit(0.0)).cast("double").alias("initial_radius"))
 
 
 def initial_radius(points: DataFrame, k: int, z: int, dim: int, order_col: str = "point_id") -> float:
@@ -555,10 +559,12 @@ def weighted_coreset(
     keys = ([key] if key else []) + ["shard"]
     schema = CORESET_SCHEMA + (f", {key} {points.schema[key].dataType.simpleString()}" if key else "")
     sharded = points.withColumn("shard", F.pmod(F.col("point_id"), F.lit(shards)).cast("int"))
-    biggest = sharded.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    # a row counts as five coordinates more, for its id, weight and running distance
+    values = F.sum(F.size("vec") + 5).alias("values")
+    biggest = sharded.groupBy(*keys).agg(values).agg(F.max("values")).first()[0]
     if biggest is None:
         return points.sparkSession.createDataFrame([], schema)
-    if biggest <= LOCAL_SHARD_ROWS:
+    if biggest <= LOCAL_SHARD_VALUES:
         cols = keys + ["point_id", "vec", "weight"]
         return sharded.select(*cols).groupBy(*keys).applyInPandas(kernels.coreset_group(size, keys), schema)
     if dim is None:
@@ -673,6 +679,14 @@ def centers_list(sol: Solution) -> list[tuple[int, list[float]]]:
     return [(p.center_rank, [float(x) for x in p.vec]) for p in sol.centers]
 
 
+def run_report(spark: SparkSession, sol: Solution, k: int, z: int) -> DataFrame:
+    """One row: input size, rows solved, parameters, radius guesses and number of centers of a solve."""
+    return spark.createDataFrame(
+        [(sol.n, sol.solver_input_size, k, z, float(sol.initial_guess), float(sol.final_guess), sol.num_guesses, len(sol.centers))],
+        "n long, solver_input_size long, k int, z int, initial_guess double, final_guess double, num_guesses int, centers int",
+    )
+
+
 def ladder_frame(spark: SparkSession, sol: Solution) -> DataFrame:
     return spark.createDataFrame(
         [(int(g), float(r), int(c), int(u)) for g, r, c, u in sol.ladder],

@@ -216,7 +216,7 @@ def kth_largest_per_group(df: DataFrame, group: list[str], col: str, k: int, buc
     """The k-th largest ``col`` in each group, exact, without one task per whole group.
 
     Rows are first cut to their top k inside (group, bucket) windows, buckets
-    hashed from the row, so each group reaches the final window with at most
+    hashed from the whole row (keep an id in it, so equal values spread), so each group reaches the final window with at most
     ``buckets * k`` rows.
     """
     if k < 1:

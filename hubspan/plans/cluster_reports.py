@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hubspan.operators import clustering as cl
-from hubspan.session import cut_lineage, sized_shuffles
+from hubspan.session import cut_lineage, scratch_path, sized_shuffles, write_attempt
 from hubspan.operators import proximity as px
 from hubspan.sources import tables
 
@@ -92,22 +92,34 @@ def greedy_cover(spark: SparkSession, folder: str, k: int = 9, radius: float = 4
     )
 
 
-def kcenter_outliers(spark: SparkSession, folder: str, k: int = 9, z: int = 200, alpha: float = 0.0) -> DataFrame:
+def _reported_centers(spark: SparkSession, sol: cl.Solution, k: int, z: int, out: str | None) -> DataFrame:
+    """The centers of a solve, after writing its one-row report under ``out`` (default: the shared working folder)."""
+    write_attempt(cl.run_report(spark, sol, k, z), f"{out or scratch_path(spark, 'kcenter')}/report", 0)
+    return cl.centers_frame(spark, sol).select("center_rank", "point_id")
+
+
+def kcenter_outliers(
+    spark: SparkSession, folder: str, k: int = 9, z: int = 200, alpha: float = 0.0, out: str | None = None
+) -> DataFrame:
     """Weighted k-center with z outliers over all feature points (distributed solver)."""
     sol = cl.kcenter_outliers(_features(spark, folder), k, z, alpha, dim=FEATURE_DIM)
-    return cl.centers_frame(spark, sol).select("center_rank", "point_id")
+    return _reported_centers(spark, sol, k, z, out)
 
 
-def kcenter_outliers_all_candidates(spark: SparkSession, folder: str, k: int = 9, z: int = 200) -> DataFrame:
+def kcenter_outliers_all_candidates(
+    spark: SparkSession, folder: str, k: int = 9, z: int = 200, out: str | None = None
+) -> DataFrame:
     """As :func:`kcenter_outliers`, but any point, covered or not, may become a center."""
     sol = cl.kcenter_outliers(_features(spark, folder), k, z, 0.0, candidates="all", dim=FEATURE_DIM)
-    return cl.centers_frame(spark, sol).select("center_rank", "point_id")
+    return _reported_centers(spark, sol, k, z, out)
 
 
-def kcenter_outliers_coreset(spark: SparkSession, folder: str, k: int = 9, z: int = 200, shards: int = 2) -> DataFrame:
+def kcenter_outliers_coreset(
+    spark: SparkSession, folder: str, k: int = 9, z: int = 200, shards: int = 2, out: str | None = None
+) -> DataFrame:
     """Two-round k-center with z outliers on the feature points."""
     sol = cl.kcenter_outliers_coreset(_features(spark, folder), k, z, shards, dim=FEATURE_DIM)
-    return cl.centers_frame(spark, sol).select("center_rank", "point_id")
+    return _reported_centers(spark, sol, k, z, out)
 
 
 def kcenter_summary(spark: SparkSession, folder: str, k: int = 9, z: int = 200, shards: int = 2) -> DataFrame:

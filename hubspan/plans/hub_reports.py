@@ -194,7 +194,7 @@ def hub_set_objectives(spark: SparkSession, folder: str, z: int = 100) -> DataFr
     """
     sets = _all_sets(spark, folder)
     dists = _per_set_distances(_pickups(spark, folder), sets)
-    obj = px.kth_largest_per_group(dists.select("set_id", "distance"), ["set_id"], "distance", z + 1)
+    obj = px.kth_largest_per_group(dists, ["set_id"], "distance", z + 1)
     sizes = spark.createDataFrame([(s, len(c)) for s, c in sets.items()], "set_id string, centers int")
     scored = sizes.join(obj.withColumnRenamed("distance", "objective"), "set_id", "left")
     w = Window.orderBy(F.col("objective").asc(), F.col("set_id").asc())

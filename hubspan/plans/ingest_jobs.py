@@ -11,9 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hubspan.operators import purchases as pops
-from hubspan.session import scratch_path, write_attempt
+from hubspan.session import cut_lineage, scratch_path, write_attempt
 from hubspan.sources import point_files, purchase_feed, tables
 
 
@@ -85,15 +86,24 @@ def popularity_from_feed(
     lines = tables.purchase_lines(spark, folder)
     input_lines = lines.count()
     pairs = purchase_feed.feed_purchase_pairs(lines, country).distinct()
-    pair_count = pairs.count()
-    pop = pops.popularity_from_pairs(pairs)
+    pop = cut_lineage(pops.popularity_from_pairs(pairs))  # the feed is parsed once for the count and the ranking
+    pair_count = pop.agg(F.coalesce(F.sum("popularity"), F.lit(0))).first()[0]
     ranking = pops.top_products(pop, h) if h > 0 else pops.popularity_listing(pop)
     return PopularityReport(ranking, input_lines, pair_count)
 
 
-def popularity_report(spark: SparkSession, folder: str, country: str = "all", h: int = 10) -> DataFrame:
-    """Ranking of the whole popularity job (top H, or the full listing when H = 0)."""
-    return popularity_from_feed(spark, folder, country, h).ranking
+def popularity_report(
+    spark: SparkSession, folder: str, country: str = "all", h: int = 10, out: str | None = None
+) -> DataFrame:
+    """Ranking of the whole popularity job (top H, or the full listing when H = 0).
+
+    The numbers of input lines and distinct pairs are written as a one-row report
+    under ``out`` (default: the shared working folder).
+    """
+    job = popularity_from_feed(spark, folder, country, h)
+    counts = spark.createDataFrame([(job.input_lines, job.pairs)], "input_lines long, pair_count long")
+    write_attempt(counts, f"{out or scratch_path(spark, 'popularity')}/report", 0)
+    return job.ranking
 
 
 POPULARITY_REPORT_SQL = r"""

@@ -134,7 +134,7 @@ def test_farthest_first_matches_brute_force(spark):
 def test_coreset_matches_brute_force(spark, monkeypatch, local):
     p, w = random_cloud(8)
     if not local:
-        monkeypatch.setattr(cl, "LOCAL_SHARD_ROWS", 0)
+        monkeypatch.setattr(cl, "LOCAL_SHARD_VALUES", 0)
     core = cl.weighted_coreset(points(spark, p.tolist(), w.tolist()), 10, 3, 3).collect()
     for shard in range(3):
         idx = np.array([i for i in range(len(p)) if i % 3 == shard])
@@ -278,3 +278,16 @@ def test_stream_solver_keeps_a_bounded_summary(spark, sf0001, tmp_path):
     assert summary.count() <= 4 * (k + z + 1)
     assert summary.agg(F.sum("weight")).first()[0] == pickups.count()
     assert 1 <= len(centers) <= k
+
+
+def test_initial_radius_matches_all_pairs(spark):
+    rng = np.random.default_rng(11)
+    for dim, size in ((1, 40), (3, 60), (6, 60)):
+        coords = rng.normal(size=(size, dim)).round(2)
+        coords[5] = coords[3]  # a repeated vector counts once
+        firsts = np.unique(coords[:30], axis=0)
+        m = len(firsts)
+        gaps = [np.linalg.norm(a - b) for i, a in enumerate(firsts) for b in firsts[:i]]
+        found = cl.initial_radius(points(spark, coords.tolist()), k=1, z=m - 2, dim=dim)
+        assert found == pytest.approx(min(gaps) / 2)
+    assert cl.initial_radius(points(spark, [2.0, 2.0]), k=1, z=3, dim=1) == 0.0
