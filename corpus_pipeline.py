@@ -45,8 +45,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' token ids, packed into sequences of at most 4,096: one row per piece."""
-    return packing.pack_documents(docs, reports.packing_tokenizer())
+    """The documents' token ids, packed into sequences of at most 4,096: one row per piece, with its ids."""
+    return packing.pack_documents(docs, reports.packing_tokenizer(), keep_ids=True)
 
 
 STAGES = [

@@ -3,11 +3,13 @@
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hubspan.llm import chat_format, exact_dedup, main_text, packing, permutation_index, substring_dedup, toxicity
 from hubspan.llm.word_tokens import TextEncoder
 
@@ -60,6 +62,19 @@ def test_packing_is_gapless_and_keeps_ids(frame):
     assert sum(at.values()) == sum(len(encoder.encode((t or "").encode())) // 4 + 1 for _, t in rows)
 
 
+def test_prepared_documents_come_with_their_ids(spark, frame):
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = [(1, None), (2, "a"), (3, "É ñ 日本 don't 12"), (4, "word and Another, " * 3000)]
+    packed = corpus_pipeline.pack_sequences(spark, frame(rows, "doc_id long, text string"), "").cache()
+    found = {}
+    for r in packed.orderBy("doc_id", "piece").collect():
+        assert r.start == len(found.setdefault(r.doc_id, [])) and len(r.ids) == r.length
+        assert r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+        found[r.doc_id] += r.ids
+    assert found == {i: [*np.frombuffer(encoder.encode((t or "").encode()), "<u4").tolist(), 1] for i, t in rows}
+    assert sum(len(r.ids) for r in packing.sequence_ids(packed).collect()) == sum(map(len, found.values()))
+
+
 def test_chat_events_fold(frame):
     # made-up chat: a streamed answer, an edit, a regenerated answer that drops what followed
     log = [(1, 1, "message", 1, "user", "hi"), (1, 2, "message", 2, "assistant", "He"), (1, 3, "delta", 2, None, "llo </turn>"),
