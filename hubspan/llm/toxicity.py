@@ -6,7 +6,9 @@ log-odds counts. In a text, stems score their log-odds less a small constant, so
 ordinary prose drifts down and toxic passages stand out as segments of high sum. A
 linear-time scan finds all maximal ones. How high segments of harmless texts of a
 length reach by chance follows an extreme-value law, fitted on texts that were not
-counted; what all segments of a text have beyond that gives its score.
+counted; every segment beyond that is a toxic passage. The score of a text comes from
+a second scan in which a stem raises only where it first stands, so that a harmless
+text does not become toxic by repeating a word.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ class ToxicityModel:
     scale: float
     weight: float  # log-odds that a text is toxic: bias + weight * excess
     bias: float
+    passage_location: float  # the same law for segments in which every occurrence counts
+    passage_scale: float
 
 
 def stem_slots(text: bytes) -> np.ndarray:
@@ -131,14 +135,17 @@ def first_of_copies(texts: DataFrame) -> DataFrame:
     return families.groupBy("family").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
 
 
-def text_segments(text: bytes, scores: np.ndarray) -> tuple[int, list[tuple[int, int, float]]]:
-    """Number of words, and the maximal segments over them. A stem raises a text's score where it first stands only."""
+def text_segments(text: bytes, scores: np.ndarray) -> tuple[int, list[tuple[int, int, float]], list[tuple[int, int, float]]]:
+    """Number of words, the maximal segments over them, and those that are left if a stem raises only where it first stands."""
     slots = stem_slots(text)
     gains = scores[slots]
+    segments = maximal_segments(gains - DRIFT)
     raised = np.flatnonzero(gains > 0)
     first = np.unique(slots[raised], return_index=True)[1]
+    if len(first) == len(raised):
+        return len(slots), segments, segments
     gains[np.delete(raised, first)] = 0
-    return len(slots), maximal_segments(gains - DRIFT)
+    return len(slots), segments, maximal_segments(gains - DRIFT)
 
 
 def excess(words: int, segments: list[tuple[int, int, float]], location: float, scale: float) -> float:
@@ -166,32 +173,41 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     joined = texts.join(F.broadcast(stored(single, "labelled-texts")), "doc_id").select("toxic", "text", part.alias("part"))
     toxic, other, toxic_texts, other_texts = count_stems(joined.where("part > 0").select("toxic", "text"))
     if not toxic_texts or not other_texts:
-        return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 0.0, 1.0, 0.0, -3.0)
+        return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 0.0, 1.0, 0.0, -3.0, 0.0, 1.0)
     scores = stem_log_odds(toxic, other, toxic_texts, other_texts).astype(np.float32)
     table = docs.sparkSession.sparkContext.broadcast(scores)
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_segments(t.as_py(), table.value) for t in batch.column(1)]
-            sums = [[s for _, _, s in segments] for _, segments in found]
+            sums = [[s for _, _, s in scored] for _, _, scored in found]
+            best = [max((s for _, _, s in segments), default=0.0) for _, segments, _ in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([w for w, _ in found], pa.int64()), pa.array(sums, pa.list_(pa.float64()))],
-                ["toxic", "words", "sums"])
+                [batch.column(0), pa.array([w for w, _, _ in found], pa.int64()), pa.array(sums, pa.list_(pa.float64())),
+                 pa.array(best, pa.float64())], ["toxic", "words", "sums", "best"])
 
     keep = [min(1.0, 10 * CALIBRATION_TEXTS / n) for n in (other_texts, toxic_texts)]
     drawn = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < 1_000_000 * F.when(F.col("toxic") == 1, keep[1]).otherwise(keep[0])
     sample = joined.where((F.col("part") == 0) & drawn).select("toxic", "text").mapInArrow(
-        each, "toxic int, words long, sums array<double>").toArrow().to_pylist()
-    return ToxicityModel(scores, *_calibrate([(r["toxic"], r["words"], [(0, 0, s) for s in r["sums"]]) for r in sample]))
+        each, "toxic int, words long, sums array<double>, best double").toArrow().to_pylist()
+    harmless = [r for r in sample if not r["toxic"]]
+    return ToxicityModel(scores, *_calibrate([(r["toxic"], r["words"], [(0, 0, s) for s in r["sums"]]) for r in sample]),
+                         *_chance_law([r["best"] for r in harmless], [r["words"] for r in harmless]))
+
+
+def _chance_law(best: list[float], words: list[int]) -> tuple[float, float]:
+    """Location and scale from the highest segments of harmless texts and their numbers of words."""
+    if not best:
+        return 0.0, 0.1
+    # moments of the Gumbel law of maxima; harmless texts often have no segment at all, so the scale has a floor
+    scale = max(0.1, float(np.std(best)) * np.sqrt(6) / np.pi)
+    return float(np.mean(best - scale * np.log(np.maximum(1, words)))) - 0.5772 * scale, scale
 
 
 def _calibrate(sample: list[tuple[int, int, list]]) -> tuple[float, float, float, float]:
     """Location, scale, weight and bias from (toxic, words, segments) rows."""
-    best = np.array([max((s for _, _, s in g), default=0.0) for y, _, g in sample if not y])
-    words = np.array([max(1, w) for y, w, _ in sample if not y])
-    # moments of the Gumbel law of maxima; harmless texts often have no segment at all, so the scale has a floor
-    scale = max(0.1, float(np.std(best)) * np.sqrt(6) / np.pi) if len(best) else 0.1
-    location = float(np.mean(best - scale * np.log(words))) - 0.5772 * scale if len(best) else 0.0
+    harmless = [(max((s for _, _, s in g), default=0.0), w) for y, w, g in sample if not y]
+    location, scale = _chance_law([b for b, _ in harmless], [w for _, w in harmless])
     x = np.array([np.log1p(excess(w, g, location, scale)) for _, w, g in sample])
     y = np.array([t for t, _, _ in sample], float)
     if not len(x) or not 0 < y.mean() < 1:
@@ -215,10 +231,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def compute(texts: list[bytes]) -> list[pa.Array]:
         m, scores, passages = known.value, [], []
         for text in texts:
-            words, segments = text_segments(text, m.scores)
-            x = np.log1p(excess(words, segments, m.location, m.scale))
+            words, segments, scored = text_segments(text, m.scores)
+            x = np.log1p(excess(words, scored, m.location, m.scale))
             scores.append(float(1 / (1 + np.exp(-(m.weight * x + m.bias)))))
-            chance = m.location + m.scale * np.log(max(1, words))
+            chance = m.passage_location + m.passage_scale * np.log(max(1, words))
             passages.append([{"first_word": a, "last_word": b - 1, "score": s} for a, b, s in segments if s > chance])
         kind = pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64())])
         return [pa.array(scores, pa.float64()), pa.array([int(s >= 0.5) for s in scores], pa.int32()),

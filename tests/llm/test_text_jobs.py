@@ -123,3 +123,13 @@ def test_maximal_segments_hold_the_best_sum():
         x = np.array([rng.choice([-3, -1, -0.5, 1, 2]) for _ in range(12)])
         best = max([0, *(x[i:j].sum() for i in range(12) for j in range(i + 1, 13))])
         assert max([0, *(s for _, _, s in toxicity.maximal_segments(x))]) == pytest.approx(best)
+
+
+def test_a_repeated_passage_is_found_each_time():
+    passage, filler = "vile filth", " and so it went on" * 12  # made-up text
+    scores = np.zeros(1 << toxicity.TABLE_BITS, np.float32)
+    scores[toxicity.stem_slots(passage.encode())] = 2
+    words, segments, scored = toxicity.text_segments(f"{passage}{filler} {passage}{filler} {passage}".encode(), scores)
+    assert words == 126 and [(a, b) for a, b, _ in segments] == [(0, 2), (62, 64), (124, 126)]
+    assert [s for _, _, s in segments] == pytest.approx([3.8] * 3)
+    assert [(a, b) for a, b, _ in scored] == [(0, 2)]
