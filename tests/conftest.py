@@ -1,15 +1,10 @@
-import os
 import tempfile
 
 import pytest
+from helpers import data_dir
 from pyspark.sql import SparkSession
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables, under $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

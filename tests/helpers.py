@@ -1,4 +1,4 @@
-"""Compare a Spark result with the same query stated in SQL and run by DuckDB."""
+"""Where the test tables lie, and comparison of a Spark result with the same query in SQL, run by DuckDB."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ import duckdb
 TABLES = ["purchases", "purchase_lines", "products", "pickups", "hub_sets", "feature_points", "point_lines"]
 
 
+def data_dir(scale: str) -> str:
+    """Folder of one scale of the test tables, under $TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in TABLES:
