@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubspan.llm import exact_dedup, language_id, main_text, packing, permutation_index, piece_model, simhash
-from hubspan.llm import substring_dedup, toxicity
+from hubspan.llm import exact_dedup, language_id, main_text, packing, permutation_index, piece_model, secret_ledger
+from hubspan.llm import simhash, substring_dedup, toxicity
 from hubspan.sources.tables import read_table
 
 
@@ -85,3 +85,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, folder, "pages")
     return main_text.extract_main_text(pages, main_text.fit_page_model(pages))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the base kinds, a digest of their spans, and all spans as text."""
+    found = secret_ledger.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *[F.size(of(r.kind)).cast("long").alias(f"n_{r.kind}") for r in secret_ledger.BASE_RULES],
+        F.sha2(secret_ledger.span_list(of(*[r.kind for r in secret_ledger.BASE_RULES])), 256).alias("base_sha256"),
+        secret_ledger.span_list(F.col("secrets")).alias("spans"),
+    )
