@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubspan.llm import exact_dedup, language_id, main_text, packing, permutation_index, piece_model, secret_ledger
-from hubspan.llm import simhash, substring_dedup, toxicity
+from hubspan.llm import exact_dedup, language_id, lexical_search, main_text, packing, permutation_index
+from hubspan.llm import phrase_mining, piece_model, secret_ledger, simhash, substring_dedup, toxicity
 from hubspan.sources.tables import read_table
 
 
@@ -97,3 +97,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secret_ledger.span_list(of(*[r.kind for r in secret_ledger.BASE_RULES])), 256).alias("base_sha256"),
         secret_ledger.span_list(F.col("secrets")).alias("spans"),
     )
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by weighted terms, to find leaked test items."""
+    return lexical_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in the documents of each language."""
+    found = phrase_mining.mine_phrases(read_table(spark, folder, "documents"))
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
