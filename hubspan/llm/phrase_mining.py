@@ -18,14 +18,13 @@ of each cut, and of the longer phrases around it.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import compress
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +35,8 @@ from hubspan.llm.substring_dedup import FILTER_BITS, ODD, bit_filter, rolling_ha
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 LETTERS = bytes(ord(".") if b in PIECE_ENDS else b for b in range(256)).lower()
 END = b"."
-#: Counters of one task are sent on at this many entries (about 250 bytes each).
-ENTRIES_AT_ONCE = 400_000
+#: Words that a task counts before it sends their stripes on (about 100 bytes each).
+WORDS_AT_ONCE = 2_000_000
 #: A word with more than this share of all words is a hot prefix; its stripes are split by next word.
 HOT_SHARE = 1e-3
 PARTS = 256
@@ -53,25 +52,45 @@ def words_and_ends(text: bytes) -> list[bytes]:
     return [END, *text.translate(LETTERS).replace(END, b" . ").split(), END]
 
 
-def _stripes(lang: str, counts: Counter, hot: frozenset) -> pa.RecordBatch:
-    """Counts of phrases (tuples of words) as stripe rows."""
-    stripes, full = defaultdict(lambda: ([], [])), Counter()
-    for phrase, count in counts.items():
-        *prefix, word = phrase
-        part = crc32(word) % PARTS if not prefix or prefix[0] in hot else 0
-        key = b" ".join(prefix), part
-        words, own = stripes[*key, full[key]]
-        words.append(word)
-        own.append(count)
-        if len(words) == ROW_ENTRIES:
-            full[key] += 1
-    prefixes, parts, _ = zip(*stripes)
-    ends = np.cumsum([0, *(len(w) for w, _ in stripes.values())])
-    flat = lambda i, kind: pa.ListArray.from_arrays(
-        pa.array(ends, pa.int32()), pa.array([x for s in stripes.values() for x in s[i]], kind))
+class _Numbers(dict):
+    """word -> its number, in order of first use."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def _stripes(lang: str, words: np.ndarray, vocabulary: pa.Array, codes: np.ndarray, size: int, known: np.ndarray | None,
+             hot: np.ndarray) -> pa.RecordBatch:
+    """Stripe rows of the phrases of ``size`` words in texts given as word numbers (END is 0, between texts too)."""
+    room = len(words) - size + 1
+    good = np.logical_and.reduce([words[i : i + room] != 0 for i in range(size)])
+    if size > 1:
+        slot = rolling_hash(codes[words], size - 1, ODD[0]) & np.uint64(FILTER_BITS - 1)
+        frequent = (known[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) != 0
+        good &= frequent[:-1] & frequent[1:]
+    at = np.flatnonzero(good)
+    prefix, first = np.zeros(len(at), np.int64), np.zeros(1, np.int64)[: len(at)]
+    for i in range(size - 1):  # number the distinct prefixes
+        _, first, prefix = np.unique(prefix * len(vocabulary) + words[at + i], return_index=True, return_inverse=True)
+    last = words[at + size - 1]
+    part = (codes[last] % np.uint64(PARTS)).astype(np.int64)
+    if size > 1:
+        part[~hot[words[at]]] = 0
+    key, counts = np.unique((prefix * PARTS + part) * len(vocabulary) + last, return_counts=True)
+    stripe, last = np.divmod(key, len(vocabulary))
+    starts = np.flatnonzero(np.append(True, np.diff(stripe) != 0)) if len(key) else key
+    place = np.arange(len(key)) - np.repeat(starts, np.diff(np.append(starts, len(key))))
+    rows = np.flatnonzero(place % ROW_ENTRIES == 0)
+    prefix, part = np.divmod(stripe[rows], PARTS)
+    own = [vocabulary.take(pa.array(words[at[first[prefix]] + i])) for i in range(size - 1)]
+    ends = pa.array(np.append(rows, len(key)), pa.int32())
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(parts)), pa.array(prefixes, pa.binary()), pa.array(parts, pa.int32()),
-         flat(0, pa.binary()), flat(1, pa.int64())], ["lang", "prefix", "part", "next", "counts"])
+        [pa.array([lang] * len(rows), pa.string()),
+         pc.binary_join_element_wise(*own, b" ") if own else pa.array([b""] * len(rows), pa.binary()),
+         pa.array(part, pa.int32()),
+         pa.ListArray.from_arrays(ends, vocabulary.take(pa.array(last))), pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))],
+        ["lang", "prefix", "part", "next", "counts"])
 
 
 def count_next_words(texts: DataFrame, size: int, shorter: DataFrame | None, hot: frozenset) -> DataFrame:
@@ -79,71 +98,61 @@ def count_next_words(texts: DataFrame, size: int, shorter: DataFrame | None, hot
     known = texts.sparkSession.sparkContext.broadcast(
         None if shorter is None else bit_filter(shorter.select(F.col("code").alias("minimiser"))))
 
-    def phrases(words: list[bytes]) -> Iterable[tuple[bytes, ...]]:
-        if size == 1:
-            return zip(w for w in words if w != END)
-        codes = rolling_hash(word_codes(words), size - 1, ODD[0]) & np.uint64(FILTER_BITS - 1)
-        good = (known.value[codes >> np.uint64(6)] >> (codes & np.uint64(63))) & np.uint64(1) != 0
-        ends = np.concatenate([[0], np.cumsum(np.fromiter(map(END.__eq__, words), bool, len(words)))])
-        good = (good[1:] & good[:-1] & (ends[size:] == ends[:-size])).tolist()
-        return zip(*(compress(words[i:], good) for i in range(size)))
-
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, entries = defaultdict(Counter), 0
+        numbers, waiting, held = _Numbers({END: 0}), defaultdict(list), 0
+
+        def stripes() -> Iterator[pa.RecordBatch]:
+            vocabulary, codes = pa.array(numbers, pa.binary()), word_codes(list(numbers))
+            often = np.fromiter(map(hot.__contains__, numbers), bool, len(numbers))
+            for lang, own in waiting.items():
+                yield _stripes(lang, np.concatenate([*own, np.zeros(size, np.int64)]), vocabulary, codes, size, known.value, often)
+
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = counts[lang]
-                entries -= len(own)
-                own.update(phrases(words_and_ends(text.as_py())))
-                entries += len(own)
-                if entries > ENTRIES_AT_ONCE:
-                    yield from (_stripes(k, c, hot) for k, c in counts.items() if c)
-                    counts, entries = defaultdict(Counter), 0
-        yield from (_stripes(k, c, hot) for k, c in counts.items() if c)
+                words = words_and_ends(text.as_py())
+                waiting[lang].append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+                held += len(words)
+                if held > WORDS_AT_ONCE:
+                    yield from stripes()
+                    numbers, waiting, held = _Numbers({END: 0}), defaultdict(list), 0
+        yield from stripes()
 
     return texts.mapInArrow(each, STRIPES)
 
 
 def merge_stripes(stripes: DataFrame, size: int, least: int) -> DataFrame:
-    """Phrases of ``size`` words counted ``least`` times or more; of single words also each stripe's sum, without phrase."""
+    """Phrases of ``size`` words counted ``least`` times or more; of single words also all counts' sums, without phrase."""
+    place = ["lang", "prefix", "part"]
+
+    def phrases(merged: pa.Table) -> pa.RecordBatch:
+        own = merged.filter(pc.greater_equal(merged["n"], least))
+        found = own["next"] if size == 1 else pc.binary_join_element_wise(own["prefix"], own["next"], b" ")
+        found, langs, counts = found.to_pylist(), own["lang"].to_pylist(), own["n"].to_pylist()
+        codes = rolling_hash(word_codes([w for p in found for w in p.split(b" ")]), size, ODD[0])[::size].view(np.int64).tolist()
+        if size == 1:
+            sums = merged.group_by("lang", use_threads=False).aggregate([("n", "sum")])
+            langs, counts = langs + sums["lang"].to_pylist(), counts + sums["n_sum"].to_pylist()
+            found, codes = found + [None] * len(sums), codes + [None] * len(sums)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(found, pa.binary()), pa.array(counts, pa.int64()), pa.array(codes, pa.int64())],
+            ["lang", "phrase", "n", "code"])
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, merged = None, {}
-
-        def frequent() -> Iterator[tuple[str, bytes | None, int]]:
-            if key is None:
-                return
-            lang, prefix, _ = key
-            start = prefix + b" " if prefix else b""
-            yield from ((lang, start + word, n) for word, n in merged.items() if n >= least)
-            if not prefix:
-                yield lang, None, sum(merged.values())
-
-        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            langs, phrases, counts = zip(*rows) if rows else ([], [], [])
-            words = [w for p in phrases for w in (p.split(b" ") if p else [b""] * size)]
-            codes = rolling_hash(word_codes(words), size, ODD[0])[::size].view(np.int64)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(counts, pa.int64()),
-                 pa.array(codes, pa.int64())], ["lang", "phrase", "n", "code"])
-
-        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
-            rows = []
-            ends = batch.column(3).offsets.to_pylist()
-            words, counts = batch.column(3).flatten().to_pylist(), batch.column(4).flatten().to_pylist()
-            keys = zip(*(c.to_pylist() for c in batch.columns[:3]))
-            for own, start, end in zip(keys, ends, ends[1:]):
-                start, end = start - ends[0], end - ends[0]
-                if own != key:
-                    rows += frequent()
-                    key, merged = own, dict(zip(words[start:end], counts[start:end]))
-                else:
-                    for word, n in zip(words[start:end], counts[start:end]):
-                        merged[word] = merged.get(word, 0) + n
-            yield batch_of(rows)
-        yield batch_of(list(frequent()))
+        rest = None  # the last stripe so far, which the next rows may go on with
+        for batch in (b.slice(at, 4000) for b in batches for at in range(0, len(b), 4000)):
+            row = pc.list_parent_indices(batch.column(3))
+            flat = pa.table([*(c.take(row) for c in batch.columns[:3]), batch.column(3).flatten(), batch.column(4).flatten()],
+                            [*place, "next", "n"])
+            flat = pa.concat_tables([rest, flat]) if rest else flat
+            merged = flat.group_by([*place, "next"], use_threads=False).aggregate([("n", "sum")])
+            merged = merged.select([*place, "next", "n_sum"]).rename_columns([*place, "next", "n"])
+            unfinished = [pc.equal(merged[name], batch.column(i)[-1]) for i, name in enumerate(place)]
+            unfinished = pc.and_(pc.and_(unfinished[0], unfinished[1]), unfinished[2])
+            rest = merged.filter(unfinished)
+            yield phrases(merged.filter(pc.invert(unfinished)))
+        if rest:
+            yield phrases(rest)
 
-    place = ["lang", "prefix", "part"]
     return stripes.repartition(*place).sortWithinPartitions(*place).mapInArrow(each, EXTENSIONS)
 
 

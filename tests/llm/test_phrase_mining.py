@@ -33,9 +33,9 @@ def plain(rows, longest, least, share, top):
     return out
 
 
-@pytest.mark.parametrize("longest, entries, row, hot", [(3, 10**6, 250, 1e-3), (4, 50, 2, 0.05)])
-def test_equals_plain_counting(frame, monkeypatch, longest, entries, row, hot):
-    monkeypatch.setattr(phrase_mining, "ENTRIES_AT_ONCE", entries)
+@pytest.mark.parametrize("longest, words, row, hot", [(3, 10**6, 250, 1e-3), (4, 50, 2, 0.05)])
+def test_equals_plain_counting(frame, monkeypatch, longest, words, row, hot):
+    monkeypatch.setattr(phrase_mining, "WORDS_AT_ONCE", words)
     monkeypatch.setattr(phrase_mining, "ROW_ENTRIES", row)
     monkeypatch.setattr(phrase_mining, "HOT_SHARE", hot)
     rng = random.Random(5)
