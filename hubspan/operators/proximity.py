@@ -17,12 +17,17 @@ import itertools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubspan.functions.distance import distance, sq_distance
+from hubspan.functions.distance import distance, sq_distance, vector_dimension
+from hubspan.functions.ranking import ordered_positions
+from hubspan.operators.selection import nth_largest
+from hubspan.session import cut_lineage
 
 # Largest center table that is inlined into expressions or broadcast.
 MAX_INLINE_CENTERS = 4096
 # Largest table a radius join broadcasts instead of shuffling.
 MAX_BROADCAST_ROWS = 200_000
+# Largest number of rows that one task gathers for a top-z cut.
+MAX_TOP_ROWS = 10_000
 # Grid cells are a hair wider than the radius so rounding can never push a pair
 # within the radius two cells apart.
 CELL_SLACK = 1.0 + 1e-9
@@ -95,8 +100,11 @@ def assign_nearest(points: DataFrame, centers, vec: str = "vec") -> DataFrame:
     """Add center_rank and distance of each point's nearest center.
 
     ``centers`` is a center DataFrame (center_rank, vec) or an already collected list.
+    A table of more than MAX_INLINE_CENTERS rows is joined, see :func:`nearest_by_rings`.
     """
     if isinstance(centers, DataFrame):
+        if centers.limit(MAX_INLINE_CENTERS + 1).count() > MAX_INLINE_CENTERS:
+            return nearest_by_rings(points, centers, vec)
         centers = collect_centers(centers)
     near = nearest_center_expr(centers, vec)
     return (
@@ -107,6 +115,39 @@ def assign_nearest(points: DataFrame, centers, vec: str = "vec") -> DataFrame:
     )
 
 
+# Each ring search reaches this many times farther than the one before.
+RING_GROWTH = 4.0
+
+
+def nearest_by_rings(points: DataFrame, centers: DataFrame, vec: str = "vec") -> DataFrame:
+    """Nearest center of each point where the centers are too many to inline, by radius joins.
+
+    The first join reaches about as far as centers lie apart. A point that meets
+    centers within the radius has its nearest among them; only the others go on, with
+    a larger radius, so the sparse surroundings of a few points do not slow the rest.
+    Equal points are searched for once. With no centers at all, it fails.
+    """
+    centers = cut_lineage(centers.select(F.col("center_rank").cast("int").alias("center_rank"), "vec"))
+    dim = vector_dimension(centers)
+    left = cut_lineage(points.select(F.col(vec).alias("vec")).distinct())
+    spread = lambda df: df.agg(*[f(F.col("vec")[i]) for i in range(dim) for f in (F.min, F.max)], F.count(F.lit(1))).first()
+    *ends, count = spread(centers)
+    sides = sorted(high - low for low, high in zip(ends[::2], ends[1::2]) if high > low)
+    radius = max(sides[-1] / count ** (1.0 / min(len(sides), 3)), 1e-300) if sides else 1.0
+    found = None
+    while not left.isEmpty():
+        met = distance_join(left, centers, radius, dim).groupBy("vec").agg(
+            F.min(F.struct("distance", "center_rank")).alias("_near"))
+        met = cut_lineage(met)
+        found = met if found is None else found.unionByName(met)
+        left = cut_lineage(left.join(met, "vec", "left_anti"))
+        radius *= RING_GROWTH
+    if found is None:
+        return points.withColumns({"center_rank": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
+    near = found.select(F.col("vec").alias("_at"), F.col("_near.center_rank").alias("center_rank"), F.col("_near.distance").alias("distance"))
+    return points.drop("center_rank", "distance").join(near, F.col(vec) == F.col("_at")).drop("_at")
+
+
 def uncovered_points(points: DataFrame, centers, radius: float, vec: str = "vec") -> DataFrame:
     """Points farther than ``radius`` from every center (anti join by distance)."""
     return assign_nearest(points, centers, vec).where(F.col("distance") > F.lit(float(radius)))
@@ -125,10 +166,9 @@ def center_loads(points: DataFrame, centers: DataFrame) -> DataFrame:
     The per-center counts are a partial then final aggregate keyed by the small
     center rank; the left join onto the (size-checked) center table adds zeros.
     """
-    listed = collect_centers(centers)
-    counts = assign_nearest(points, listed).groupBy("center_rank").agg(F.sum("weight").alias("_w"))
+    counts = assign_nearest(points, centers).groupBy("center_rank").agg(F.sum("weight").alias("_w"))
     ranks = centers.select(F.col("center_rank").cast("int").alias("center_rank"))
-    return ranks.join(F.broadcast(counts), "center_rank", "left").select(
+    return ranks.join(counts, "center_rank", "left").select(
         "center_rank", F.coalesce(F.col("_w"), F.lit(0)).cast("long").alias("pickups")
     )
 
@@ -142,9 +182,15 @@ def kcenter_objective(assigned: DataFrame, z: int, col: str = "distance") -> Dat
     """One row: the (z+1)-th largest nearest-center distance, unweighted, no cap.
 
     ``orderBy(desc).limit(z+1)`` plans a TakeOrderedAndProject that keeps z+1 rows
-    per partition. The job fails when there are not more than z rows.
+    per partition. For a z beyond MAX_TOP_ROWS the value is found by counting
+    instead, so no task gathers z rows. The job fails when there are not more than z rows.
     """
     _check_z(z)
+    if z >= MAX_TOP_ROWS:
+        value = nth_largest(assigned, z + 1, col)[None]
+        if value is None:
+            raise ValueError("z must be smaller than the number of points")
+        return assigned.sparkSession.createDataFrame([(value,)], "objective double")
     top = assigned.select(col).orderBy(F.col(col).desc()).limit(z + 1)
     return top.agg(F.count(F.lit(1)).alias("_n"), F.min(col).alias("_v")).select(
         F.when(F.col("_n") <= F.lit(z), F.raise_error(F.lit("z must be smaller than the number of points")))
@@ -189,9 +235,18 @@ def objective_profile(assigned: DataFrame, zs: list[int], col: str = "distance")
 
 
 def outlier_ranking(assigned: DataFrame, z: int, id_col: str = "point_id") -> DataFrame:
-    """The z points of largest distance (ties by ascending id), outlier_rank from 0."""
+    """The z points of largest distance (ties by ascending id), outlier_rank from 0.
+
+    Beyond MAX_TOP_ROWS, the z-th largest distance is found by counting and the
+    points from there on are numbered by a distributed sort.
+    """
     _check_z(z)
     order = [F.col("distance").desc(), F.col(id_col).asc()]
+    if z > MAX_TOP_ROWS:
+        least = nth_largest(assigned, z, "distance")[None]
+        far = assigned.select(id_col, "distance").where(F.lit(True) if least is None else F.col("distance") >= F.lit(least))
+        ranked = ordered_positions(far, order).where(F.col("position") <= z)
+        return ranked.select((F.col("position") - 1).cast("int").alias("outlier_rank"), id_col, "distance")
     top = assigned.select(id_col, "distance").orderBy(*order).limit(z)
     return top.select(
         (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("outlier_rank"), id_col, "distance"
@@ -212,25 +267,14 @@ def approx_kcenter_objective(assigned: DataFrame, z: int, n: int, accuracy: int
     return assigned.agg(F.percentile_approx("distance", F.lit(p), accuracy).cast("double").alias("objective_estimate"))
 
 
-def kth_largest_per_group(df: DataFrame, group: list[str], col: str, k: int, buckets: int = 64) -> DataFrame:
-    """The k-th largest ``col`` in each group, exact, without one task per whole group.
+def _cell(x: Column, width: Column) -> Column:
+    """The grid cell of a coordinate, as a long.
 
-    Rows are first cut to their top k inside (group, bucket) windows, buckets
-    hashed from the whole row (keep an id in it, so equal values spread), so each group reaches the final window with at most
-    ``buckets * k`` rows.
+    Beyond 2^53 cells from the origin, neighbouring doubles lie more than a cell
+    apart, so only equal coordinates can be within the radius: their hash is the cell.
     """
-    if k < 1:
-        raise ValueError("k must be >= 1")
-    bucketed = df.withColumn("_b", F.pmod(F.xxhash64(*df.columns), F.lit(buckets)))
-    w1 = Window.partitionBy(*group, "_b").orderBy(F.col(col).desc())
-    cut = bucketed.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_b")
-    w2 = Window.partitionBy(*group).orderBy(F.col(col).desc())
-    counted = cut.withColumn("_r", F.row_number().over(w2))
-    return counted.where(F.col("_r") == k).select(*group, F.col(col).alias(col))
-
-
-def _cell_columns(vec: str, dims: list[int], width: float, prefix: str) -> list[Column]:
-    return [F.floor(F.col(vec).getItem(i) / F.lit(width)).cast("long").alias(f"{prefix}{j}") for j, i in enumerate(dims)]
+    cells = x / width
+    return F.when(F.abs(cells) < 2.0**53, F.floor(cells)).otherwise(F.shiftright(F.xxhash64(x), 2)).cast("long")
 
 
 def distance_join(
@@ -267,11 +311,11 @@ def distance_join(
     else:
         dims = list(range(min(dim, grid_dims)))
         width = radius * CELL_SLACK
-        lcells = _cell_columns("vec", dims, width, "_c")
+        lcells = [_cell(F.col("vec").getItem(i), F.lit(width)).alias(f"_c{j}") for j, i in enumerate(dims)]
         left_c = left.select("*", *lcells)
         offsets = list(itertools.product((-1, 0, 1), repeat=len(dims)))
         off_arr = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
-        base = [F.floor(F.col(r_vec).getItem(i) / F.lit(width)).cast("long") for i in dims]
+        base = [_cell(F.col(r_vec).getItem(i), F.lit(width)) for i in dims]
         right_c = right.select("*", F.explode(off_arr).alias("_off")).select(
             "*", *[(base[j] + F.col("_off").getItem(j)).alias(f"_c{j}") for j in range(len(dims))]
         ).drop("_off")
@@ -302,7 +346,7 @@ def distance_join_keyed(
     r_vec = "_bvec"
     right = right.withColumnRenamed("vec", r_vec)
     lw = F.element_at(widths, F.col(key))
-    left_c = left.select("*", *[F.floor(F.col("vec").getItem(i) / lw).cast("long").alias(f"_c{j}") for j, i in enumerate(dims)])
+    left_c = left.select("*", *[_cell(F.col("vec").getItem(i), lw).alias(f"_c{j}") for j, i in enumerate(dims)])
     offsets = list(itertools.product((-1, 0, 1), repeat=len(dims)))
     off_arr = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
     right_x = right.select("*", F.explode(off_arr).alias("_off"))
@@ -310,7 +354,7 @@ def distance_join_keyed(
     right_c = right_x.select(
         "*",
         *[
-            (F.floor(F.col(r_vec).getItem(i) / rw).cast("long") + F.col("_off").getItem(j)).alias(f"_c{j}")
+            (_cell(F.col(r_vec).getItem(i), rw) + F.col("_off").getItem(j)).alias(f"_c{j}")
             for j, i in enumerate(dims)
         ],
     ).drop("_off")

@@ -8,10 +8,12 @@ per-pickup projection, so scoring a set is one pass over the pickups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubspan.functions.distance import distance
 from hubspan.operators import proximity as px
+from hubspan.operators.selection import nth_largest
 from hubspan.sources import tables
 
 PICKUP_DIST = "sqrt((p.lat - h.lat) * (p.lat - h.lat) + (p.lon - h.lon) * (p.lon - h.lon))"
@@ -188,17 +190,17 @@ ORDER BY distance DESC LIMIT 1 OFFSET 100
 def hub_set_objectives(spark: SparkSession, folder: str, z: int = 100) -> DataFrame:
     """Every hub set scored by its (z+1)-th largest nearest-center distance, ranked.
 
-    One pass computes each pickup's nearest distance for every set; the per-set
-    order statistic is taken from bucketed top-(z+1) cuts, never a whole set in
-    one task.
+    Each pass computes the pickups' nearest distances for all sets and counts them;
+    only the counts leave the tasks (see :mod:`hubspan.operators.selection`).
     """
     sets = _all_sets(spark, folder)
     dists = _per_set_distances(_pickups(spark, folder), sets)
-    obj = px.kth_largest_per_group(dists, ["set_id"], "distance", z + 1)
-    sizes = spark.createDataFrame([(s, len(c)) for s, c in sets.items()], "set_id string, centers int")
-    scored = sizes.join(obj.withColumnRenamed("distance", "objective"), "set_id", "left")
-    w = Window.orderBy(F.col("objective").asc(), F.col("set_id").asc())
-    return scored.select("set_id", "centers", "objective", F.row_number().over(w).cast("int").alias("position"))
+    objective = nth_largest(dists, z + 1, "distance", "set_id", list(sets))
+    order = sorted(sets, key=lambda s: (objective[s] is not None, objective[s], s))
+    return spark.createDataFrame(
+        [(s, len(sets[s]), objective[s], i) for i, s in enumerate(order, 1)],
+        "set_id string, centers int, objective double, position int",
+    )
 
 
 _ALL_SETS_NEAREST_SQL = f"""
@@ -274,3 +276,59 @@ def shard_points(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame
 
 
 SHARD_POINTS_SQL = "SELECT pickup_id, CAST(pickup_id % 8 AS INTEGER) AS shard FROM pickups"
+
+
+def hub_set_improvement(spark: SparkSession, folder: str, set_id: str = "plan_d", z: int | None = None) -> DataFrame:
+    """The one center of a hub set whose move to the densest uncovered area lowers the objective most.
+
+    The target is the uncovered pickup (farther than the objective from every
+    center) with most uncovered pickups within that distance. With each pickup's
+    nearest and second-nearest center known, all moves are scored together: a move
+    changes a pickup's distance to that of the target, if smaller, and only the
+    moved center's own pickups fall back to their second-nearest center. So a pickup
+    counts once for every move, and twice more to correct its own center's.
+    ``z`` defaults to a hundredth of the pickups. No row if no move helps.
+    """
+    schema = ("set_id string, center_rank int, pickup_id long, lat double, lon double, objective_before double, "
+              "objective_after double")
+    pickups = _pickups(spark, folder)
+    n = pickups.count()
+    z = n // 100 if z is None else z
+    if not 0 <= z < n:
+        raise ValueError("z must be >= 0 and smaller than the number of pickups")
+    centers = _centers(spark, folder, set_id)
+    before = nth_largest(px.assign_nearest(pickups, centers), z + 1, "distance")[None]
+    target = px.densest_ball(px.uncovered_points(pickups, centers, before).select("point_id", "vec", "weight"), before, 2)
+    target = target.join(pickups, "point_id").first()  # one row
+    if target is None:
+        return spark.createDataFrame([], schema)
+
+    near = F.array_sort(F.array(*[F.struct(distance("vec", c).alias("d"), F.lit(r).alias("rank")) for r, c in centers]))
+    moved = distance("vec", list(target["vec"]))
+    ranked = pickups.select(near[0].alias("first"), F.get(near, F.lit(1)).alias("second"), moved.alias("moved"))
+    stays, falls_back = F.least("first.d", "moved"), F.least("second.d", "moved")
+    row = lambda key, d, weight: F.struct(key.cast("int").alias("rank"), d.alias("d"), F.lit(weight).alias("weight"))
+    own = F.col("first.rank")
+    counted = ranked.select(F.explode(F.array(
+        row(F.lit(None), stays, 1), row(own, stays, -1), row(own, falls_back, 1)))).select("col.*")
+    after = nth_largest(counted, z + 1, "d", "rank", [r for r, _ in centers], "weight")
+    best, rank = min((d, r) for r, d in after.items())
+    lat, lon = target["vec"]
+    rows = [(set_id, rank, target["point_id"], lat, lon, before, best)] if best < before else []
+    return spark.createDataFrame(rows, schema)
+
+
+HUB_SET_IMPROVEMENT_SQL = f"""
+WITH c AS (SELECT center_rank, lat, lon FROM hub_sets WHERE set_id = 'plan_d'),
+d AS (SELECT p.pickup_id, p.lat, p.lon, h.center_rank, {PICKUP_DIST} AS d FROM pickups p, c h),
+z AS (SELECT count(*) // 100 AS z FROM pickups),
+n AS (SELECT pickup_id, lat, lon, min(d) AS d, row_number() OVER (ORDER BY min(d) DESC) AS place FROM d GROUP BY ALL),
+r AS (SELECT d AS r FROM n, z WHERE place = z + 1),
+u AS (SELECT n.* FROM n, r WHERE d > r),
+t AS (SELECT p.pickup_id, p.lat, p.lon FROM u p, u h, r WHERE {PICKUP_DIST} <= r GROUP BY ALL ORDER BY count(*) DESC, pickup_id LIMIT 1),
+m AS (SELECT o.center_rank, d.pickup_id, least(min(d.d) FILTER (d.center_rank <> o.center_rank), any_value({PICKUP_DIST.replace("p.", "d.")})) AS d
+      FROM c o, d, t h GROUP BY ALL),
+a AS (SELECT center_rank, d, row_number() OVER (PARTITION BY center_rank ORDER BY d DESC) AS place FROM m)
+SELECT 'plan_d' AS set_id, a.center_rank, t.pickup_id, t.lat, t.lon, r AS objective_before, a.d AS objective_after
+FROM a, t, r, z WHERE place = z + 1 AND a.d < r ORDER BY a.d, a.center_rank LIMIT 1
+"""
