@@ -57,6 +57,8 @@ LOCAL_SHARD_VALUES = 20_000_000
 MAX_GUESSES = kernels.MAX_GUESSES
 # Steps between reliable checkpoints of an iterative state.
 CHECKPOINT_EVERY = 8
+# Farthest points, over all groups, that one pass of a farthest-first traversal looks at.
+AHEAD_ROWS = 2000
 # Target rows per partition of an iterative state.
 ROWS_PER_PARTITION = 50_000
 # Radius guesses advanced together while their radius joins are cheap.
@@ -399,8 +401,10 @@ def kcenter_outliers(
     dim: int | None = None,
     n: int | None = None,
 ) -> Solution:
-    """Weighted k-center with z outliers over a whole table, distributed.
+    """Weighted k-center with z outliers over a whole table.
 
+    Distributed, unless at most LOCAL_SOLVE_ROWS distinct vectors are left once
+    exact repeats are merged; those are solved in one task, by the same rule.
     ``n`` (the row count that z must stay below) is counted when not given.
     """
     validate(k, z, alpha=alpha)
@@ -410,9 +414,11 @@ def kcenter_outliers(
     if n is None:
         n = points.count()
     validate(k, z, n, alpha)
-    r0 = initial_radius(points, k, z, dim, order_col)
     merged = cut_lineage(merge_repeats(points, order_col))
     size = merged.count()
+    if size <= LOCAL_SOLVE_ROWS:
+        return _solve_in_task(merged.withColumnRenamed("w", "weight"), k, z, alpha, candidates, n, size)
+    r0 = initial_radius(points, k, z, dim, order_col)
     ladder = []
     if r0 == 0.0:
         with sized_shuffles(points.sparkSession, size, ROWS_PER_PARTITION):
@@ -441,99 +447,61 @@ def kcenter_outliers(
 
 
 def farthest_first(points: DataFrame, k: int, dim: int | None = None) -> DataFrame:
-    """k well-spread centers of the whole table: center_rank, point_id, vec.
-
-    Each round is one scan: every point's squared distance to its nearest chosen
-    center is the ``least`` over the centers chosen so far (inlined as
-    literals), and a global max of (distance, -point_id) gives the next center.
-    No state is kept between rounds, so there is no lineage to cut.
-    """
+    """k well-spread centers of the whole table: center_rank, point_id, vec (see :func:`farthest_first_keyed`)."""
     if k < 1:
         raise ValueError("k must be >= 1")
     if dim is None:
         dim = vector_dimension(points)
-    first = points.orderBy("point_id").select("point_id", "vec").first()
-    if first is None:
-        return points.sparkSession.createDataFrame([], "center_rank int, point_id long, vec array<double>")
-    chosen = [(int(first["point_id"]), [float(x) for x in first["vec"]])]
-    while len(chosen) < k:
-        near = F.least(*[sq_distance("vec", c, dim) for _, c in chosen]) if len(chosen) > 1 else sq_distance("vec", chosen[0][1], dim)
-        best = points.select(F.struct(near.alias("d2"), (-F.col("point_id")).alias("nid"), "vec").alias("s")).agg(
-            F.max("s").alias("s")
-        ).first()["s"]
-        if best["d2"] <= 0.0:
-            break
-        chosen.append((-int(best["nid"]), [float(x) for x in best["vec"]]))
-    return points.sparkSession.createDataFrame(
-        [(i, pid, vec) for i, (pid, vec) in enumerate(chosen)], "center_rank int, point_id long, vec array<double>"
-    )
+    whole = points.select(F.lit(0).alias("_all"), "point_id", "vec", F.lit(1).cast("long").alias("weight"))
+    return farthest_first_keyed(whole, k, "_all", dim).select("center_rank", "point_id", "vec")
 
 
 def farthest_first_keyed(points: DataFrame, size: int, key: str, dim: int) -> DataFrame:
-    """Farthest-first traversal of every ``key`` group at once, as Spark rounds.
-
-    For shards too big for one task. Each round picks, per group, the point
-    farthest from its group's chosen points (largest running squared distance,
-    ties to the smallest point_id), then updates each point's running distance
-    and nearest rank (strictly closer only, so equal distance keeps the lower
-    rank). A group stops when its farthest distance is 0. The per-round picks,
-    one row per group, are broadcast back. Returns (key, center_rank, point_id,
-    vec, weight).
+    """Farthest-first traversal of every ``key`` group at once, spread over many tasks.
+
+    Starts at the smallest point_id; each next point is the farthest from those
+    chosen (equal squared distance: the smallest point_id); a group stops at ``size``
+    points or when that distance is 0. Each point keeps its distance to the nearest
+    chosen point, so new ones cost one pass over the points.
+
+    One pass settles many choices: it also finds each group's farthest points, a
+    bounded number. Distances only shrink, so while the farthest of these stays ahead
+    of the last of them, no other point can be the next choice. Returns (key,
+    center_rank, point_id, vec, weight), a point's weight going to the nearest
+    chosen point, the earlier one on equal distance.
     """
     spark = points.sparkSession
+    keys = [row[0] for row in points.select(key).distinct().collect()]
     key_type = points.schema[key].dataType.simpleString()
-    rolling = RollingState(
-        points.select(
-            key, "point_id", "vec", "weight", F.lit(float("inf")).alias("d2"), F.lit(-1).cast("int").alias("owner")
-        ),
-        CHECKPOINT_EVERY,
-    )
-    done: set = set()
-    chosen_rows = []
+    schema = f"_n int, {key} {key_type}"
+    names = spark.createDataFrame(list(enumerate(keys)), schema)
+    ahead = max(16, AHEAD_ROWS // max(1, len(keys)))
+    start = points.join(F.broadcast(names.withColumnRenamed(key, "_of")), F.col(key).eqNullSafe(F.col("_of"))).select(
+        "_n", "point_id", "vec", "weight", F.lit(float("inf")).alias("d2"), F.lit(-1).cast("int").alias("owner"))
+    rolling = RollingState(start, CHECKPOINT_EVERY)
+    place = F.row_number().over(Window.partitionBy("_n").orderBy(F.desc("d2"), "point_id"))
+    chosen: dict[int, list] = {n: [] for n in range(len(keys))}
     try:
-        for rank in range(size):
-            picks = (
-                rolling.df.groupBy(key)
-                .agg(F.max(F.struct("d2", (-F.col("point_id")).alias("nid"), "vec")).alias("p"))
-                .collect()
-            )
+        while True:
+            far = rolling.df.select("_n", "point_id", "vec", "d2", place.alias("_place")).where(F.col("_place") <= ahead).collect()
             rolling.settled()
-            live = []
-            for p in picks:
-                if p[key] in done:
-                    continue
-                if p["p"]["d2"] <= 0.0:
-                    done.add(p[key])
-                else:
-                    live.append((p[key], rank, -int(p["p"]["nid"]), [float(x) for x in p["p"]["vec"]]))
-            if not live:
+            fresh = {}
+            for n, own in chosen.items():
+                rows = sorted((r for r in far if r["_n"] == n), key=lambda r: r["_place"])
+                picks = kernels.next_farthest(rows, size - len(own), len(rows) == ahead)
+                if picks:
+                    fresh[n] = (len(own), [vec for _, vec in picks])
+                    own += picks
+            if not fresh:
                 break
-            chosen_rows.extend(live)
-            pick_df = spark.createDataFrame(live, f"{key} {key_type}, _rank int, _pid long, _cvec array<double>")
-            joined = rolling.df.join(F.broadcast(pick_df), key, "left")
-            d = sq_distance("vec", "_cvec", dim)
-            closer = F.col("_cvec").isNotNull() & (d < F.col("d2"))
-            rolling.advance(
-                joined.select(
-                    key,
-                    "point_id",
-                    "vec",
-                    "weight",
-                    F.when(closer, d).otherwise(F.col("d2")).alias("d2"),
-                    F.when(closer, F.col("_rank")).otherwise(F.col("owner")).alias("owner"),
-                )
-            )
-        centers = spark.createDataFrame(
-            chosen_rows, f"{key} {key_type}, center_rank int, point_id long, vec array<double>"
-        )
-        weights = cut_lineage(
-            rolling.df.groupBy(key, F.col("owner").alias("center_rank")).agg(
-                F.sum("weight").cast("long").alias("weight")
-            )
-        )
+            rolling.advance(rolling.df.mapInArrow(kernels.nearer_centers(fresh), rolling.df.schema))
+        weights = cut_lineage(rolling.df.groupBy("_n", F.col("owner").alias("center_rank")).agg(
+            F.sum("weight").cast("long").alias("weight")))
     finally:
         rolling.close()
-    return centers.join(weights, [key, "center_rank"], "left").select(
+    rows = [(n, keys[n], rank, pid, vec) for n, own in chosen.items() for rank, (pid, vec) in enumerate(own)]
+    centers = spark.createDataFrame(rows, f"{schema}, center_rank int, point_id long, vec array<double>")
+    return centers.join(weights, ["_n", "center_rank"], "left").select(
         key, "center_rank", "point_id", "vec", F.coalesce("weight", F.lit(0)).cast("long").alias("weight")
     )
 
@@ -598,6 +566,17 @@ def _solution_from_rows(rows, n: int, size: int) -> Solution:
     return Solution(picks, ladder, ladder[0][1], ladder[-1][1], n, size)
 
 
+def _solve_in_task(points: DataFrame, k: int, z: int, alpha: float, candidates: str, n: int, size: int) -> Solution:
+    """Solve the ``size`` weighted points (oid, point_id, vec, weight), a checked number, in one task."""
+    rows = (
+        points.select(F.lit(0).alias("_g"), "oid", "point_id", "vec", "weight")
+        .groupBy("_g")
+        .applyInPandas(kernels.solve_group(k, z, alpha, candidates, ["_g"]), SOLVE_SCHEMA + ", _g int")
+        .collect()
+    )
+    return _solution_from_rows(rows, n, size)
+
+
 def solve_coreset(
     coreset: DataFrame,
     k: int,
@@ -615,13 +594,7 @@ def solve_coreset(
     ordered = coreset_order(coreset)
     size = coreset.count()
     if size <= LOCAL_SOLVE_ROWS:
-        rows = (
-            ordered.select(F.lit(0).alias("_g"), "oid", "point_id", "vec", "weight")
-            .groupBy("_g")
-            .applyInPandas(kernels.solve_group(k, z, alpha, candidates, ["_g"]), SOLVE_SCHEMA + ", _g int")
-            .collect()
-        )
-        return _solution_from_rows(rows, n if n is not None else size, size)
+        return _solve_in_task(ordered, k, z, alpha, candidates, n if n is not None else size, size)
     sol = kcenter_outliers(ordered, k, z, alpha, candidates, order_col="oid", dim=dim, n=n if n is not None else size)
     sol.solver_input_size = size
     return sol

@@ -4,6 +4,7 @@ This module imports nothing from the package, so its functions can be shipped to
 Python workers by value: a cluster needs only NumPy and pandas on its executors.
 
 * :func:`coreset_group` -- farthest-first traversal of one shard, with weights;
+* :func:`next_farthest`, :func:`nearer_centers` -- the same traversal over many tasks;
 * :func:`solve_group` -- radius doubling and greedy covers over a bounded
   weighted point set (round 2 of the two-round solver).
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 MAX_GUESSES = 200
 
@@ -57,6 +59,54 @@ def farthest_first_local(vecs: np.ndarray, weights: np.ndarray, size: int):
     return chosen, w
 
 
+def next_farthest(rows, count: int, more: bool):
+    """The next farthest-first choices, as (point_id, vec), that a group's farthest points settle.
+
+    ``rows`` (point_id, vec, d2) are in order of falling distance, then id. If there
+    are ``more`` points behind them, a choice counts only while it stays ahead of the last row.
+    """
+    if not rows:
+        return []
+    ids = np.array([r["point_id"] for r in rows], dtype=np.int64)
+    vecs = np.array([r["vec"] for r in rows], dtype=np.float64)
+    d2 = np.array([r["d2"] for r in rows], dtype=np.float64)
+    last = (d2[-1], -ids[-1])
+    picks = []
+    while len(picks) < count:
+        far = np.flatnonzero(d2 == d2.max())
+        j = far[np.argmin(ids[far])]
+        if d2[j] == 0.0 or (more and (d2[j], -ids[j]) < last):
+            break
+        picks.append((int(ids[j]), vecs[j].tolist()))
+        d2 = np.minimum(d2, sq_dist(vecs, vecs[j : j + 1])[:, 0])
+    return picks
+
+
+def nearer_centers(fresh: dict):
+    """mapInArrow body: update ``d2`` and ``owner`` with each group's new centers (first rank, vectors)."""
+
+    def run(batches):
+        for batch in batches:
+            if not len(batch):
+                continue
+            group = batch.column("_n").to_numpy(zero_copy_only=False)
+            vecs = batch.column("vec").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            d2 = batch.column("d2").to_numpy(zero_copy_only=False).copy()
+            owner = batch.column("owner").to_numpy(zero_copy_only=False).copy()
+            for n, (first, centers) in fresh.items():
+                rows = np.flatnonzero(group == n)
+                own, best, rank = vecs[rows], d2[rows], owner[rows]
+                for i, center in enumerate(centers if len(rows) else []):
+                    d = sq_dist(own, np.array([center]))[:, 0]
+                    closer = d < best
+                    best[closer], rank[closer] = d[closer], first + i
+                d2[rows], owner[rows] = best, rank
+            columns = [d2 if name == "d2" else owner if name == "owner" else batch.column(name) for name in batch.schema.names]
+            yield type(batch).from_arrays([pa.array(c) for c in columns], batch.schema.names)
+
+    return run
+
+
 def coreset_group(size: int, keys: list[str]):
     """applyInPandas body: the weighted farthest-first coreset of one group."""
 

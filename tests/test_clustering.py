@@ -101,8 +101,11 @@ def random_cloud(seed, n=160, dim=3):
     return p, w
 
 
-@pytest.mark.parametrize("alpha, all_candidates", [(0.0, False), (0.0, True), (1.0, False)])
-def test_solver_matches_brute_force(spark, alpha, all_candidates):
+@pytest.mark.parametrize("alpha, all_candidates, local", [
+    (0.0, False, False), (0.0, True, False), (1.0, False, False), (0.0, False, True), (0.0, True, True)])
+def test_solver_matches_brute_force(spark, monkeypatch, alpha, all_candidates, local):
+    if not local:
+        monkeypatch.setattr(cl, "LOCAL_SOLVE_ROWS", 0)
     p, w = random_cloud(11)
     k, z = 4, 12
     want, ladder = bf.kcenter(p, w, k, z, alpha, all_candidates)
@@ -291,3 +294,40 @@ def test_initial_radius_matches_all_pairs(spark):
         found = cl.initial_radius(points(spark, coords.tolist()), k=1, z=m - 2, dim=dim)
         assert found == pytest.approx(min(gaps) / 2)
     assert cl.initial_radius(points(spark, [2.0, 2.0]), k=1, z=3, dim=1) == 0.0
+
+
+@pytest.mark.parametrize("ahead", [1, 2000])
+def test_traversal_over_many_tasks_settles_ties(spark, monkeypatch, ahead):
+    """Points on a small integer grid: most distances are equal to many others."""
+    monkeypatch.setattr(cl, "AHEAD_ROWS", ahead)
+    rng = np.random.default_rng(12)
+    p, w = rng.integers(0, 9, size=(300, 2)).astype(float), rng.integers(1, 5, size=300)
+    chosen, weights = bf.farthest_first(p, w, 40)
+    keyed = points(spark, p.tolist(), w.tolist()).withColumn("g", F.lit("only")).repartition(6)
+    got = cl.farthest_first_keyed(keyed, 40, "g", 2).orderBy("center_rank").collect()
+    assert [r["point_id"] for r in got] == list(chosen) and [r["weight"] for r in got] == list(weights)
+
+
+def test_customer_segments_match_brute_force(spark, sf0001, tmp_path):
+    import duckdb
+
+    from hubspan.plans import cluster_jobs
+
+    rows = duckdb.sql(f"""
+        SELECT customer_id, count(DISTINCT product_id), count(DISTINCT transaction_id), sum(quantity)::BIGINT
+        FROM (SELECT DISTINCT file_name, line_no, customer_id, product_id, transaction_id, quantity
+              FROM read_parquet('{sf0001}/purchases.parquet') WHERE quantity > 0 AND customer_id IS NOT NULL)
+        GROUP BY 1 ORDER BY 1""").fetchall()
+    p = np.floor(100 * np.log(np.array([r[1:] for r in rows], float)) + 0.5)
+    k, z = 4, 6
+    centers, ladder = bf.kcenter(p, np.ones(len(p), dtype=np.int64), k, z)
+    d = bf.dist_matrix(p)[:, centers]
+    far = set(np.lexsort((np.arange(len(p)), -d.min(axis=1)))[:z].tolist())
+    expected = [(*r, int(d[i].argmin()), float(d[i].min()), i in far) for i, r in enumerate(rows)]
+    found = cluster_jobs.segment_customers(spark, sf0001, k, z, str(tmp_path / "out"))
+    assert [tuple(r) for r in found.customers.orderBy("customer_id").collect()] == expected
+    report = found.report.first()
+    assert (report["num_guesses"], report["final_guess"]) == (len(ladder), ladder[-1][0])
+    assert report["objective"] == sorted(d.min(axis=1), reverse=True)[z]
+    with pytest.raises(ValueError):
+        cluster_jobs.segment_customers(spark, sf0001, k, len(rows))
