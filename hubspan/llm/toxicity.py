@@ -50,10 +50,14 @@ class ToxicityModel:
 
 
 def stem_slots(text: bytes) -> np.ndarray:
-    """The table slot of each word's stem, its first five bytes."""
+    """The table slot of each word's stem, its first five bytes.
+
+    In scripts that write no spaces, each character starts a stem of its own.
+    """
     letters = np.frombuffer(b" " + text.translate(LETTERS) + b" " * STEM_BYTES, np.uint8)
     space = letters == 32
-    start = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    whole = (letters >= 0xE0) & (letters < 0xF0) & (letters != 0xE2)  # three-byte characters, but for punctuation
+    start = np.flatnonzero((space[:-1] & ~space[1:]) | whole[1:]) + 1
     code, inside = np.zeros(len(start), np.uint64), np.ones(len(start), bool)
     for i in range(STEM_BYTES):
         byte = letters[start + i]
@@ -69,19 +73,21 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     run with a positive sum touches one.
     """
     before = np.concatenate([np.zeros(1), np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum up to the end
+    before = before.tolist()
+    # start, end, sum before, sum up to the end, and the last earlier segment with a smaller sum before it
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
-        start, low, high = i, before[i], before[i + 1]
+        start, low, high, j = i, before[i], before[i + 1], len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= high:
                 break
-            start, low = found[j][0], found[j][2]
+            start, _, low, _, earlier = found[j]
             del found[j:]
-        found.append((start, i + 1, low, high))
-    return [(start, end, float(high - low)) for start, end, low, high in found]
+            j = earlier
+        found.append((start, i + 1, low, high, j))
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 def stem_log_odds(toxic: np.ndarray, other: np.ndarray, toxic_texts: int, other_texts: int) -> np.ndarray:
