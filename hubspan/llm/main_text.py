@@ -28,6 +28,8 @@ from hubspan.llm.frames import add_text_columns, text_bytes
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is no text of the page.
 SKIPPED = set("script style noscript template head title form button select textarea option svg iframe object".split())
+#: All that can stand in a page's head; any other element ends a head left open.
+HEAD_PARTS = set("base link meta title style script noscript template".split())
 BLOCKS = set("html body main article section nav aside header footer div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table "
              "thead tbody tfoot tr td th caption blockquote pre figure figcaption address details summary".split())
 #: What an opening tag closes if still open.
@@ -56,6 +58,8 @@ class PageTree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1][0] == "head" and tag not in HEAD_PARTS:
+            self._close_from(len(self.open) - 1)
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
