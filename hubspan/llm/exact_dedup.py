@@ -1,7 +1,7 @@
 """Find identical texts through recipes of content-defined chunks.
 
-Each text is cut where its own content says so (at a sentence or line end once a
-chunk is long enough), so equal passages give equal chunks wherever they stand.
+Each text is cut after the sentences whose own hash says so, on average every
+eighth, so equal passages give equal chunks wherever they stand.
 Chunks are deduplicated to identifiers that are verified: an identifier stands
 for one chunk text only, checked on the chunks themselves. Documents are then
 compared by their ordered identifier lists, a few bytes per thousand characters;
@@ -19,14 +19,24 @@ from pyspark.sql import functions as F
 
 from hubspan.llm.frames import stored
 
-#: A chunk ends at the first sentence or line end after 1,000 characters, at 8,000 at the latest.
-#: Every character belongs to exactly one chunk.
-CHUNK_PATTERN = r"(?s).{1000,7999}?[.!?\n]|.{1,8000}"
+#: A sentence or line with its end marks; text without any is taken 2,000 characters at a time.
+SENTENCE = r"[^.!?\n]{0,2000}[.!?\n]+|[^.!?\n]{1,2000}"
+#: One sentence in so many ends a chunk.
+SENTENCES = 8
 
 
 def content_chunks(text: Column) -> Column:
     """The chunks of a text, in order; joined, they give the text. No chunk for an empty text."""
-    return F.filter(F.regexp_extract_all(text, F.lit(CHUNK_PATTERN), F.lit(0)), lambda c: c != "")
+    sentences = F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0))
+
+    def chunks(own: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(1), F.size(own)),
+                        lambda i: (F.pmod(F.xxhash64(F.get(own, i - 1)), F.lit(SENTENCES)) == 0) | (i == F.size(own)))
+        return F.transform(ends, lambda end, n: F.array_join(
+            F.slice(own, F.coalesce(F.get(ends, n - 1), F.lit(0)) + 1, end - F.coalesce(F.get(ends, n - 1), F.lit(0))), ""))
+
+    # a list of one, so that the sentences are found once
+    return F.flatten(F.transform(F.filter(F.array(sentences), lambda s: F.size(s) > 0), chunks))
 
 
 def ambiguous_chunks(texts: DataFrame, chunk_hash: Callable[[Column], Column]) -> DataFrame:
