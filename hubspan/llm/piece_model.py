@@ -30,6 +30,8 @@ UNIGRAM = 1
 UNKNOWN_PENALTY = 10.0
 #: Remembered words per Python worker.
 MAX_WORDS = 800_000
+#: Longer words hardly come again and are not remembered.
+MAX_WORD_BYTES = 48
 WORD_WITH_SPACES = re.compile(rb" *[^ ]+| +")
 
 
@@ -166,9 +168,11 @@ class PieceModel:
         return found[::-1]
 
     def _word(self, word: bytes) -> bytes:
-        if len(self.words) >= MAX_WORDS:
-            self.words.clear()
-        self.words[word] = ids = array("i", self.best_pieces(word.replace(b" ", MARKER))).tobytes()
+        ids = array("i", self.best_pieces(word.replace(b" ", MARKER))).tobytes()
+        if len(word) <= MAX_WORD_BYTES:
+            if len(self.words) >= MAX_WORDS:
+                self.words.clear()
+            self.words[word] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:

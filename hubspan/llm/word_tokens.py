@@ -22,7 +22,8 @@ WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 PLAIN_SPLIT = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿß]+|[0-9]|[^a-zà-öø-ÿß0-9]+")
 #: Remembered words and word parts per Python worker (about 200 bytes each); beyond it the memory starts afresh.
-MAX_WORDS = 800_000
+#: Longer ones, such as whole sentences in scripts without spaces, hardly come again and are not remembered.
+MAX_WORDS, MAX_WORD_BYTES = 800_000, 48
 
 
 def _byte_letters() -> dict[int, str]:
@@ -48,6 +49,8 @@ class _Words(dict):
         self.encode_word = encode_word
 
     def __missing__(self, word):
+        if len(word) > MAX_WORD_BYTES:
+            return self.encode_word(word)
         if len(self) >= MAX_WORDS:
             self.clear()
         self[word] = ids = self.encode_word(word)
