@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubspan.llm.frames import stored, text_bytes
-from hubspan.llm.substring_dedup import FILTER_BITS, ODD, bit_filter, rolling_hash, word_codes
+from hubspan.llm.substring_dedup import ODD, bit_filter, in_filter, rolling_hash, word_codes
 
 #: All that ends a piece of text becomes a full stop, which no word can hold; A-Z become a-z.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -66,8 +66,7 @@ def _stripes(lang: str, words: np.ndarray, vocabulary: pa.Array, codes: np.ndarr
     room = len(words) - size + 1
     good = np.logical_and.reduce([words[i : i + room] != 0 for i in range(size)])
     if size > 1:
-        slot = rolling_hash(codes[words], size - 1, ODD[0]) & np.uint64(FILTER_BITS - 1)
-        frequent = (known[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) != 0
+        frequent = in_filter(known, rolling_hash(codes[words], size - 1, ODD[0]))
         good &= frequent[:-1] & frequent[1:]
     at = np.flatnonzero(good)
     prefix, first = np.zeros(len(at), np.int64), np.zeros(1, np.int64)[: len(at)]

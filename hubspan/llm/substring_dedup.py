@@ -35,8 +35,8 @@ from hubspan.llm.frames import stored, text_bytes
 GRAM_WORDS = 8
 #: Bits of the filter of shared minimisers (16 MB).
 FILTER_BITS = 1 << 27
-#: A minimiser is crowded with more than this share of all shared ones' documents, so few can be, and this many documents.
-CROWDED_SHARE, CROWDED_DOCUMENTS = 1e-4, 1000
+#: A minimiser in more than so many documents is crowded.
+CROWDED_DOCUMENTS = 1000
 #: Windows sorted at once.
 WINDOWS_AT_ONCE = 1_000_000
 
@@ -117,6 +117,12 @@ def bit_filter(shared: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
+def in_filter(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each code is set."""
+    slot = codes & np.uint64(FILTER_BITS - 1)
+    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) != 0
+
+
 def _runs(change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of the runs that begin where ``change`` is true (its first value is)."""
     start = np.flatnonzero(change)
@@ -148,10 +154,8 @@ def first_holders(high: np.ndarray, low: np.ndarray, doc_id: np.ndarray) -> np.n
 
 def travellers(texts: DataFrame, window: int, shared: DataFrame) -> DataFrame:
     """What goes to the buckets: packed super-k-mers, single windows of crowded minimisers, and settled runs."""
-    total = shared.agg(F.sum("documents")).first()[0] or 0
-    least = max(CROWDED_DOCUMENTS, CROWDED_SHARE * total)
-    crowded = shared.where(F.col("documents") > least).select("minimiser").toArrow()["minimiser"].to_numpy()
-    known = texts.sparkSession.sparkContext.broadcast((bit_filter(shared), np.sort(crowded.view(np.uint64))))
+    crowded = bit_filter(shared.where(F.col("documents") > CROWDED_DOCUMENTS))
+    known = texts.sparkSession.sparkContext.broadcast((bit_filter(shared), crowded))
 
     def settle(singles: list[tuple]) -> Iterator[pa.RecordBatch]:
         high, low, doc_id, version, at = map(np.concatenate, zip(*singles))
@@ -173,11 +177,10 @@ def travellers(texts: DataFrame, window: int, shared: DataFrame) -> DataFrame:
                     continue
                 codes = word_codes(words)
                 low = minimisers(codes, window)
-                slot = low & np.uint64(FILTER_BITS - 1)
-                passes = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) != 0
+                passes = in_filter(bits, low)
                 if not passes.any():
                     continue
-                alone = passes & np.isin(low, hot) if len(hot) else np.zeros(len(low), bool)
+                alone = passes & in_filter(hot, low)
                 if alone.any():
                     at = np.flatnonzero(alone)
                     singles.append((rolling_hash(codes, window, ODD[1])[at], rolling_hash(codes, window, ODD[2])[at],
