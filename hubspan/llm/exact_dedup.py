@@ -27,16 +27,19 @@ SENTENCES = 8
 
 def content_chunks(text: Column) -> Column:
     """The chunks of a text, in order; joined, they give the text. No chunk for an empty text."""
-    sentences = F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0))
+    # each list stands alone in another one, so that a function over it names it without working it out again
+    listed = F.array(F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0)))
+
+    def ends(own: Column) -> Column:
+        last = F.transform(own, lambda s, i: F.when((F.pmod(F.xxhash64(s), F.lit(SENTENCES)) == 0) | (i == F.size(own) - 1), i + 1))
+        return F.array_compact(last)
 
     def chunks(own: Column) -> Column:
-        ends = F.filter(F.sequence(F.lit(1), F.size(own)),
-                        lambda i: (F.pmod(F.xxhash64(F.get(own, i - 1)), F.lit(SENTENCES)) == 0) | (i == F.size(own)))
-        return F.transform(ends, lambda end, n: F.array_join(
-            F.slice(own, F.coalesce(F.get(ends, n - 1), F.lit(0)) + 1, end - F.coalesce(F.get(ends, n - 1), F.lit(0))), ""))
+        cut = lambda at: F.transform(at, lambda end, n: F.array_join(
+            F.slice(own, F.coalesce(F.get(at, n - 1), F.lit(0)) + 1, end - F.coalesce(F.get(at, n - 1), F.lit(0))), ""))
+        return F.flatten(F.transform(F.array(ends(own)), cut))
 
-    # a list of one, so that the sentences are found once
-    return F.flatten(F.transform(F.filter(F.array(sentences), lambda s: F.size(s) > 0), chunks))
+    return F.flatten(F.transform(listed, chunks))
 
 
 def ambiguous_chunks(texts: DataFrame, chunk_hash: Callable[[Column], Column]) -> DataFrame:
