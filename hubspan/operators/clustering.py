@@ -15,7 +15,9 @@ r until the cover leaves at most z weight uncovered:
 Two ways to run it:
 
 * :func:`kcenter_outliers` -- distributed over the whole table. Exact repeats of
-  a vector are merged first. Each guess computes all ball weights with one grid
+  a vector are merged first. Once balls hold more points than a cell of
+  :mod:`hubspan.operators.cell_cover`, covers are found from weight sums per cell.
+  Before that, each guess computes all ball weights with one grid
   radius join, then keeps them current step by step: a pick only changes the
   ball weights of points within (3+4a)r + (1+2a)r of it, so each step joins
   just the removed points with their neighbors. The state is cached every step
@@ -40,6 +42,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubspan.functions.distance import checked_vectors, distance, sq_distance, vector_dimension
+from hubspan.operators import cell_cover as cc
 from hubspan.operators import kernels
 from hubspan.operators import proximity as px
 from hubspan.session import RollingState, cut_lineage, sized_shuffles
@@ -259,6 +262,16 @@ def greedy_cover_merged(
         rolling.close()
 
 
+def greedy_cover_by_cells(cells: cc.Cells, k: int, radius: float, alpha: float = 0.0, candidates: str = "uncovered") -> Cover:
+    """The same cover as :func:`greedy_cover_merged`, for balls that hold many points."""
+    found, uncovered = cc.cell_cover(cells, k, radius, alpha, candidates)
+    picks = [
+        Pick(rank, row["point_id"], row["oid"], weight, [float(x) for x in row["vec"]], left)
+        for rank, (row, weight, left) in enumerate(found)
+    ]
+    return Cover(radius, picks, uncovered)
+
+
 def _by_key(key: str, values: dict[int, object], default) -> object:
     """CASE key WHEN g THEN values[g] ... ELSE default END, for per-guess expressions."""
     expr = None
@@ -428,17 +441,24 @@ def kcenter_outliers(
             return Solution(cover.picks, ladder, r0, 0.0, n, size)
         raise RuntimeError("radius 0 left too much weight uncovered")
     r = r0
-    batch = MAX_GUESS_BATCH
+    batch, cells = MAX_GUESS_BATCH, None
     with sized_shuffles(points.sparkSession, size * MAX_GUESS_BATCH, ROWS_PER_PARTITION):
         while len(ladder) < MAX_GUESSES:
             radii = [r * (2.0**j) for j in range(batch)]
-            covers, work = greedy_covers_batch(merged, k, radii, dim, alpha, candidates, rows=size)
+            if cells is None:
+                covers, work = greedy_covers_batch(merged, k, radii, dim, alpha, candidates, rows=size)
+            else:
+                covers = [greedy_cover_by_cells(cells, k, r, alpha, candidates)]
             for cover in covers:
                 ladder.append((len(ladder) + 1, cover.radius, len(cover.picks), cover.uncovered_weight))
                 if cover.uncovered_weight <= z:
                     return Solution(cover.picks, ladder, r0, cover.radius, n, size)
             r = radii[-1] * 2.0
             batch = guess_batch_size(work[-1], size)
+            if cells is None and work[-1] * 4 * cc.CELLS > size * size:  # the next balls outgrow the cells
+                cells = cc.split_into_cells(merged, dim)
+            if cells is not None:
+                batch = 1
     raise RuntimeError("no feasible radius found")
 
 

@@ -5,6 +5,8 @@ Python workers by value: a cluster needs only NumPy and pandas on its executors.
 
 * :func:`coreset_group` -- farthest-first traversal of one shard, with weights;
 * :func:`next_farthest`, :func:`nearer_centers` -- the same traversal over many tasks;
+* :func:`nearest_pivot`, :func:`point_bounds`, :func:`weight_within` -- ball
+  weights from sums per cell, exact where a ball's edge may cross a cell;
 * :func:`solve_group` -- radius doubling and greedy covers over a bounded
   weighted point set (round 2 of the two-round solver).
 
@@ -228,3 +230,121 @@ def solve_group(k: int, z: int, alpha: float, candidates: str, keys: list[str],
         return out
 
     return run
+
+
+# Bounds of a ball's weight from cell sums. Distances are widened by this share, so
+# that rounding never settles a cell that the ball's edge may cross.
+BOUND_SLACK = 1e-9
+# Pairs of points compared at a time: arrays of under a megabyte stay in the processor's cache.
+CHUNK_PAIRS = 100_000
+
+
+def _vectors(batch) -> np.ndarray:
+    return batch.column("vec").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+
+
+def _chunks(rows: np.ndarray, others: int):
+    """Slices of ``rows``, each small enough to be compared with ``others`` points at once."""
+    step = max(1, CHUNK_PAIRS // max(1, others))
+    return [slice(start, start + step) for start in range(0, len(rows), step)]
+
+
+def _inside_and_touched(apart: np.ndarray, reach: np.ndarray, radius: float, own_reach=0.0):
+    """Which cells lie wholly within a ball, and which it may touch; one row of ``apart`` per ball.
+
+    With ``own_reach``, for every ball around a point that near to the row's place.
+    """
+    spread = reach[None, :] + np.reshape(own_reach, (-1, 1))
+    inside = (apart + spread) * (1 + BOUND_SLACK) <= radius
+    return inside, apart * (1 - BOUND_SLACK) - spread * (1 + BOUND_SLACK) <= radius
+
+
+def _weigh(chosen: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Summed weight of the chosen columns of each row; in doubles, exact up to a total of 2**53."""
+    return (chosen @ weights.astype(np.float64)).astype(np.int64)
+
+
+def ball_bounds(apart, reach, weights, radius: float, own_reach=0.0):
+    """Least and greatest weight of each ball."""
+    return tuple(_weigh(cells, weights) for cells in _inside_and_touched(apart, reach, radius, own_reach))
+
+
+def settled_weight(centers, pivots, reach, weights, radius: float):
+    """Weight each ball surely holds from cells that no ball's edge may cross, and the other cells."""
+    doubtful = np.zeros(len(pivots), dtype=bool)
+    chunks = _chunks(centers, len(pivots))
+    for part in chunks:
+        inside, touched = _inside_and_touched(np.sqrt(sq_dist(centers[part], pivots)), reach, radius)
+        doubtful |= (touched & ~inside).any(axis=0)
+    doubtful &= weights > 0
+    sure = np.where(doubtful, 0, weights)
+    known = [ball_bounds(np.sqrt(sq_dist(centers[part], pivots)), reach, sure, radius)[0] for part in chunks]
+    return np.concatenate(known), np.flatnonzero(doubtful)
+
+
+def within(a: np.ndarray, b: np.ndarray, radius: float) -> np.ndarray:
+    """Which rows of b lie within ``radius`` of each row of a, as ``sqrt(sq_dist(a, b)) <= radius`` tells.
+
+    A matrix product settles all pairs but those that rounding could decide.
+    """
+    a2, b2 = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
+    gap = a @ b.T
+    gap *= -2.0
+    gap += a2[:, None]
+    gap += b2[None, :] - radius * radius
+    near = gap <= 0
+    unsure = 1e-14 * (a.shape[1] + 4) * (a2.max(initial=0) + b2.max(initial=0) + radius * radius)
+    i, j = np.nonzero(np.abs(gap, out=gap) <= unsure)
+    exact = np.zeros(len(i))
+    for c in range(a.shape[1]):
+        t = a[i, c] - b[j, c]
+        exact += t * t
+    near[i, j] = np.sqrt(exact) <= radius
+    return near
+
+
+def nearest_pivot(pivots: np.ndarray):
+    """mapInArrow body: add each point's cell (its nearest pivot) and its distance to the pivot."""
+
+    def run(batches):
+        for batch in batches:
+            vecs, cell, far = _vectors(batch), [], []
+            for part in _chunks(vecs, len(pivots)):
+                d = sq_dist(vecs[part], pivots)
+                cell.append(d.argmin(axis=1))
+                far.append(np.sqrt(d.min(axis=1)))
+            if cell:
+                new = [pa.array(np.concatenate(cell).astype(np.int32)), pa.array(np.concatenate(far))]
+                yield type(batch).from_arrays([*batch.columns, *new], [*batch.schema.names, "cell", "far"])
+
+    return run
+
+
+def point_bounds(pivots: np.ndarray, reach: np.ndarray, weights: np.ndarray, radius: float):
+    """mapInArrow body: add the least and greatest weight of each point's ball."""
+
+    def run(batches):
+        for batch in batches:
+            vecs = _vectors(batch)
+            found = [ball_bounds(np.sqrt(sq_dist(vecs[part], pivots)), reach, weights, radius)
+                     for part in _chunks(vecs, len(pivots))]
+            if found:
+                bounds = [pa.array(np.concatenate(b)) for b in zip(*found)]
+                yield type(batch).from_arrays([*batch.columns, *bounds], [*batch.schema.names, "low", "high"])
+
+    return run
+
+
+def weight_within(centers: np.ndarray, radius: float):
+    """mapInArrow body: the weight a task's points add to the ball of each center."""
+
+    def run(batches):
+        held = np.zeros(len(centers), dtype=np.int64)
+        for batch in batches:
+            vecs, weights = _vectors(batch), batch.column("w").to_numpy(zero_copy_only=False)
+            for part in _chunks(vecs, len(centers)):
+                held += _weigh(within(centers, vecs[part], radius), weights[part])
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(held[some])], ["i", "w"])
+
+    return run

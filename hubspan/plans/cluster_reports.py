@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hubspan.operators import cell_cover as cc
 from hubspan.operators import clustering as cl
-from hubspan.session import cut_lineage, scratch_path, sized_shuffles, write_attempt
+from hubspan.session import scratch_path, write_attempt
 from hubspan.operators import proximity as px
 from hubspan.sources import tables
 
@@ -82,10 +83,8 @@ def weighted_coreset(spark: SparkSession, folder: str, k: int = 9, z: int = 200,
 def greedy_cover(spark: SparkSession, folder: str, k: int = 9, radius: float = 4.0, alpha: float = 0.0) -> DataFrame:
     """One greedy cover of the feature points at a fixed radius guess."""
     pts = _features(spark, folder)
-    merged = cut_lineage(cl.merge_repeats(pts))
-    rows = merged.count()
-    with sized_shuffles(spark, rows, cl.ROWS_PER_PARTITION):
-        cover = cl.greedy_cover_merged(merged, k, radius, FEATURE_DIM, alpha, rows=rows)
+    cells = cc.split_into_cells(cl.merge_repeats(pts), FEATURE_DIM)
+    cover = cl.greedy_cover_by_cells(cells, k, radius, alpha)
     return spark.createDataFrame(
         [(p.center_rank, p.point_id, p.ball_weight, p.remaining_weight) for p in cover.picks],
         "center_rank int, point_id long, ball_weight long, remaining_weight long",

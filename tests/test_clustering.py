@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
+from hubspan.operators import cell_cover as cc
 from hubspan.operators import clustering as cl
 from hubspan.operators import proximity as px
 
@@ -126,6 +127,21 @@ def test_greedy_cover_reports_ball_and_remaining_weight(spark):
     assert cover.uncovered_weight == unc
 
 
+@pytest.mark.parametrize("alpha, all_candidates", [(0.0, False), (0.5, False), (0.0, True)])
+@pytest.mark.parametrize("cells, balls", [(12, 5), (2000, 1000)])
+def test_cover_by_cells_matches_brute_force(spark, monkeypatch, alpha, all_candidates, cells, balls):
+    monkeypatch.setattr(cc, "CELLS", cells)
+    monkeypatch.setattr(cc, "FIRST_BALLS", balls)  # so few that a search takes several passes
+    p, w = random_cloud(21, n=300)
+    merged = cl.merge_repeats(points(spark, p.tolist(), w.tolist()))
+    split = cc.split_into_cells(merged, 3)
+    for radius in (0.3, 1.7):
+        picks, unc = bf.greedy(p, w, 5, radius, alpha, all_candidates)
+        cover = cl.greedy_cover_by_cells(split, 5, radius, alpha, "all" if all_candidates else "uncovered")
+        assert [(q.point_id, q.ball_weight, q.remaining_weight) for q in cover.picks] == picks
+        assert cover.uncovered_weight == unc
+
+
 def test_farthest_first_matches_brute_force(spark):
     p, w = random_cloud(7)
     want, _ = bf.farthest_first(p, w, 6)
