@@ -10,17 +10,31 @@ Pairs that share only such common members are left. For a set whose h-th best
 partner so far is at least as good as its common members alone could reach, none
 of them matters; only the other sets look for partners there, and only among
 sets whose own common members could reach as much.
+
+Where members belong to so many sets that these pairs would outnumber the members many
+times, sets are dealt into blocks instead, and each two blocks are compared in one group:
+it reads which of their sets each member belongs to, counts the shared members in a table
+of fixed size, and returns only the best partners of each set.
 """
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hubspan.functions.ranking import ordered_positions
+from hubspan.operators import shared_counts
 from hubspan.session import cut_lineage
 
+cloudpickle.register_pickle_by_value(shared_counts)  # executors need no copy of this package
+
 # Members carried as bits instead of creating pairs.
 COMMON_MEMBERS = 60
+# Pairs of sets, one for each member they share, up to which they are always written as rows.
+PAIR_ROWS = 10_000_000
+# Sets of a block at most (the counts of two blocks take 32 MB), and blocks at least.
+BLOCK_SETS, LEAST_BLOCKS = 2048, 8
 
 
 def _bit(place: Column) -> Column:
@@ -71,6 +85,36 @@ def paired_by_common_members(sets: DataFrame, best: DataFrame) -> DataFrame:
     return met.select("a", "b", "a_size", "b_size", F.bit_count(first).cast("long").alias("shared"))
 
 
+def block_count(sets: int) -> int:
+    return max(LEAST_BLOCKS, -(-sets // BLOCK_SETS))
+
+
+def best_by_blocks(members: DataFrame, sets: DataFrame, blocks: int, h: int) -> DataFrame:
+    """The result of :func:`most_similar_sets`, with shared members counted block by block.
+
+    A member reaches each two blocks once, with the places of its sets in them.
+    """
+    number = F.col("position") - 1
+    numbers = cut_lineage(ordered_positions(sets.select("set_id", "size"), [F.col("set_id")]).withColumn("number", number))
+    placed = numbers.select("set_id", "size", (F.col("number") % blocks).cast("int").alias("block"),
+                            F.floor(F.col("number") / blocks).cast("int").alias("place"))
+    held = members.join(placed.drop("size"), "set_id").repartition("member").groupBy("member", "block").agg(
+        F.collect_list("place").alias("values"))
+    parts = held.groupBy("member").agg(F.collect_list(F.struct("block", "values")).alias("parts"))
+    places = parts.select("parts", F.explode("parts").alias("x")).select("x", F.explode("parts").alias("y"))
+    own = F.array_sort(F.collect_list(F.struct("place", F.col("size").cast("int").alias("size"))))["size"]
+    sizes = placed.groupBy("block").agg(own.alias("values")).select(F.struct("block", "values").alias("x"))
+    sizes = sizes.crossJoin(sizes.withColumnRenamed("x", "y"))  # a row per two blocks
+    every = places.withColumn("sizes", F.lit(False)).unionByName(sizes.withColumn("sizes", F.lit(True)))
+    every = every.where("x.block < y.block or (x.block = y.block and (sizes or size(x.values) > 1))").select(
+        F.col("x.block").alias("i"), F.col("y.block").alias("j"), "sizes", F.col("x.values").alias("x"), F.col("y.values").alias("y"))
+    found = every.groupBy("i", "j").applyInArrow(
+        shared_counts.best_of_blocks(blocks, -(-numbers.count() // blocks), h), "a long, b long, shared long, similarity double")
+    name = lambda number, as_name: numbers.select(F.col("number").alias(number), F.col("set_id").alias(as_name))
+    return _ranked(found).where(F.col("position") <= h).join(name("a", "set_id"), "a").join(name("b", "other_id"), "b").select(
+        "set_id", "position", "other_id", "shared", "similarity")
+
+
 def most_similar_sets(members: DataFrame, h: int) -> DataFrame:
     """The ``h`` sets most similar to each set, among those that share a member with it.
 
@@ -86,6 +130,12 @@ def most_similar_sets(members: DataFrame, h: int) -> DataFrame:
     sets = cut_lineage(members.join(F.broadcast(common), "member", "left").groupBy("set_id").agg(
         F.count(F.lit(1)).alias("size"), F.coalesce(F.bit_or(bit), F.lit(0).cast("long")).alias("bits")))
 
+    blocks = block_count(sets.count())
+    belongs = members.join(F.broadcast(common), "member", "left_anti").groupBy("member").count()
+    rows = belongs.agg(F.sum("count").alias("members"), F.sum(F.expr("count * (count - 1) div 2")).alias("pairs")).first()
+    if (rows["pairs"] or 0) > max(PAIR_ROWS, rows["members"] * blocks):
+        return best_by_blocks(members, sets, blocks, h)
+
     counted = paired_by_rare_members(members, common).groupBy("a", "b").agg(F.count(F.lit(1)).alias("rare"))
     side = lambda s: sets.select(F.col("set_id").alias(s), F.col("size").alias(f"{s}_size"), F.col("bits").alias(f"{s}_bits"))
     shared = F.col("rare") + F.bit_count(F.col("a_bits").bitwiseAND(F.col("b_bits")))

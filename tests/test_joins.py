@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from helpers import data_dir
 
-from hubspan.operators import clustering, similar_sets
+from hubspan.operators import clustering, shared_counts, similar_sets
 from hubspan.operators import proximity as px
 from hubspan.operators.asof import latest_before
 from hubspan.plans import cluster_jobs
@@ -46,6 +46,19 @@ def test_similar_sets_equal_brute_force(spark, monkeypatch, common):
     assert {tuple(r) for r in similar_sets.most_similar_sets(members, 5).collect()} == expected
 
 
+def test_similar_sets_counted_by_blocks(spark, monkeypatch):
+    """Too many shared members to write each as a row: the same lists, without any such row."""
+    rng = random.Random(9)
+    rows = {(f"s{s}", int(rng.paretovariate(0.4)) % 200) for s in range(90) for _ in range(rng.choice([1, 30, 60]))}
+    members = spark.createDataFrame(sorted(rows), "set_id string, member int")
+    expected = {tuple(r) for r in similar_sets.most_similar_sets(members, 4).collect()}
+    monkeypatch.setattr(similar_sets, "PAIR_ROWS", 0)
+    monkeypatch.setattr(similar_sets, "COMMON_MEMBERS", 1)
+    monkeypatch.setattr(similar_sets, "paired_by_rare_members", None)
+    monkeypatch.setattr(shared_counts, "MEMBER_PAIRS", 20)
+    assert {tuple(r) for r in similar_sets.most_similar_sets(members, 4).collect()} == expected
+
+
 def test_a_member_of_all_sets_makes_no_pairs(spark):
     """One buyer of everything would pair 400 sets with each other: 79,800 pairs."""
     rows = [(s, 0) for s in range(400)] + [(s, 1 + s // 2) for s in range(400)] + [(s, 1000 + s // 4) for s in range(400)]
