@@ -16,6 +16,8 @@ from hubspan.session import cut_lineage
 from hubspan.sources import tables
 
 PURCHASE = "quantity > 0 AND customer_id IS NOT NULL"
+# Links between products that are sent to every task (about 40 MB).
+BROADCAST_LINKS = 500_000
 
 
 def purchase_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,12 +265,18 @@ def recommend_products(spark: SparkSession, folder: str, h: int = 10) -> DataFra
     to the products bought, rounded to nine decimals. The sum is of whole units of
     1e-15, so its last digit does not depend on the order of rows.
     """
-    bought = ops.distinct_pairs(tables.purchases(spark, folder))
-    alike = also_bought(spark, folder, h).select("product_id", "other_product_id", "similarity")
+    alike = cut_lineage(also_bought(spark, folder, h).select("product_id", "other_product_id", "similarity"))
+    # a product that is listed has a list of its own; linked to itself, it marks what was bought already
+    own = alike.select("product_id").distinct().select("product_id", F.col("product_id").alias("other_product_id"), F.lit(None))
+    links = alike.union(own)
+    if alike.count() <= BROADCAST_LINKS:
+        links = F.broadcast(links)
+    # dealt by customer once, so that the many candidates are summed and ranked where they arise
+    bought = ops.distinct_pairs(tables.purchases(spark, folder)).repartition("customer_id")
     units = F.sum(F.col("similarity").cast("decimal(18,15)"))
-    scored = bought.join(alike, "product_id").groupBy("customer_id", F.col("other_product_id").alias("product_id")).agg(
-        F.round(units, 9).cast("double").alias("score"))
-    fresh = scored.join(bought, ["customer_id", "product_id"], "left_anti")
+    scored = bought.join(links, "product_id").groupBy("customer_id", F.col("other_product_id").alias("product_id")).agg(
+        F.round(units, 9).cast("double").alias("score"), F.bool_or(F.col("similarity").isNull()).alias("bought"))
+    fresh = scored.where("not bought")
     place = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return fresh.withColumn("position", F.row_number().over(place)).where(F.col("position") <= h).select(
         "customer_id", "position", "product_id", "score")

@@ -5,6 +5,7 @@ import pytest
 
 from hubspan.operators import purchases as ops
 from hubspan.operators import sketches
+from hubspan.plans import purchase_reports
 
 SCHEMA = (
     "transaction_id string, product_id string, description string, quantity int, transaction_ts timestamp_ntz, "
@@ -123,3 +124,10 @@ def test_approximate_objective_is_within_its_rank_bound(spark, sf001):
     e = math.ceil(0.001 * n)
     est = hub_reports.approx_kcenter_objective(spark, sf001, "plan_d", z).first()["objective_estimate"]
     assert d[min(n, z + 1 + e) - 1] <= est <= d[max(1, z + 1 - e) - 1]
+
+
+def test_recommendations_move_no_candidates(spark, sf0001):
+    """Only purchase pairs are shuffled (to be distinct, then by customer), not the many candidates made from them."""
+    plan = purchase_reports.recommend_products(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(product_id") == 2, plan  # links made of the lists, and pairs
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1, plan
