@@ -142,6 +142,26 @@ def test_cover_by_cells_matches_brute_force(spark, monkeypatch, alpha, all_candi
         assert cover.uncovered_weight == unc
 
 
+@pytest.mark.parametrize("group_rows", [20, 2000])
+def test_ball_weights_over_groups_match_brute_force(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(px, "GROUP_ROWS", group_rows)
+    p, w = random_cloud(31, n=400)
+    pts = points(spark, p.tolist(), w.tolist())
+    d = bf.dist_matrix(p)
+    for radius in (0.0, 0.5, 2.0, 100.0):
+        want = (d <= radius) @ w
+        got = px.ball_weights(pts, radius, 3).orderBy("point_id").collect()
+        assert [r["ball_weight"] for r in got] == want.tolist()
+        assert tuple(px.densest_ball(pts, radius, 3).first()) == (int(want.argmax()), int(want.max()))
+
+
+def test_ball_weights_never_make_a_row_of_a_pair(spark):
+    """A ball that holds all 40,000 points: 1.6 billion pairs."""
+    cloud = spark.range(40_000).select(
+        F.col("id").alias("point_id"), F.array(F.rand(1), F.rand(2)).alias("vec"), F.lit(1).cast("long").alias("weight"))
+    assert tuple(px.densest_ball(cloud, 2.0, 2).first()) == (0, 40_000)
+
+
 def test_farthest_first_matches_brute_force(spark):
     p, w = random_cloud(7)
     want, _ = bf.farthest_first(p, w, 6)
