@@ -37,8 +37,10 @@ GRAM_WORDS = 8
 FILTER_BITS = 1 << 27
 #: A minimiser in more than so many documents is crowded.
 CROWDED_DOCUMENTS = 1000
-#: Windows sorted at once.
+#: Windows that a task settles among its own documents at once.
 WINDOWS_AT_ONCE = 1_000_000
+#: Windows of whole buckets that are compared at once, which bounds the memory of a task with their words.
+JUDGED_AT_ONCE = 200_000
 
 ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)  # odd multipliers of the rolling hashes
 TRAVELLERS = "bucket long, doc_id long, version long, start int, windows int, packed binary, digest long"
@@ -235,7 +237,7 @@ def repeated_runs(travelling: DataFrame, window: int) -> DataFrame:
             rows = rows.filter(open_)
             if not len(rows):
                 continue
-            if waiting > WINDOWS_AT_ONCE:  # up to the end of the last bucket
+            if waiting > JUDGED_AT_ONCE:  # up to the end of the last bucket
                 new = rows["bucket"].to_numpy() != held[-1]["bucket"][-1].as_py()
                 cut = int(new.argmax()) if new.any() else len(rows)
                 held.append(rows.slice(0, cut))
