@@ -367,3 +367,32 @@ def test_customer_segments_match_brute_force(spark, sf0001, tmp_path):
     assert report["objective"] == sorted(d.min(axis=1), reverse=True)[z]
     with pytest.raises(ValueError):
         cluster_jobs.segment_customers(spark, sf0001, k, len(rows))
+
+
+def test_large_shard_stays_in_the_tasks_that_read_it(spark):
+    size = 300_000
+    rows = spark.range(size).select(
+        F.col("id").alias("point_id"), F.array((F.col("id") * 7919 % 1009).cast("double"), (F.col("id") * 104729 % 997).cast("double"))
+        .alias("vec"), F.lit(1).cast("long").alias("weight"))
+    core = cl.weighted_coreset(rows, 6, 1, 2)
+    assert "FlatMapGroupsIn" not in core._jdf.queryExecution().toString()
+    i = np.arange(size)
+    p = np.stack([i * 7919 % 1009, i * 104729 % 997], axis=1).astype(float)
+    chosen, weights = bf.farthest_first(p, np.ones(size, dtype=np.int64), 6)
+    got = core.orderBy("center_rank").collect()
+    assert [(r["point_id"], r["weight"]) for r in got] == list(zip(chosen, weights))
+
+
+def test_traversal_of_groups_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(cl.kernels, "BLOCK_POINTS", 20)
+    monkeypatch.setattr(cl, "AHEAD_ROWS", 60)
+    rng = np.random.default_rng(13)
+    p, w, group = rng.integers(0, 12, size=(400, 3)).astype(float), rng.integers(1, 5, size=400), rng.choice([0, 0, 0, 1, 2], size=400)
+    keyed = points(spark, p.tolist(), w.tolist()).join(
+        spark.createDataFrame([(i, None if g == 2 else int(g)) for i, g in enumerate(group)], "point_id long, g int"), "point_id")
+    got = cl.farthest_first_keyed(keyed, 30, "g", 3).collect()
+    for g in range(3):
+        ids = np.flatnonzero(group == g)
+        chosen, weights = bf.farthest_first(p[ids], w[ids], 30)
+        own = sorted((r["center_rank"], r["point_id"], r["weight"]) for r in got if r["g"] == (None if g == 2 else g))
+        assert own == [(rank, ids[c], weight) for rank, (c, weight) in enumerate(zip(chosen, weights))]
