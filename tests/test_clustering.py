@@ -396,3 +396,16 @@ def test_traversal_of_groups_in_many_blocks(spark, monkeypatch):
         chosen, weights = bf.farthest_first(p[ids], w[ids], 30)
         own = sorted((r["center_rank"], r["point_id"], r["weight"]) for r in got if r["g"] == (None if g == 2 else g))
         assert own == [(rank, ids[c], weight) for rank, (c, weight) in enumerate(zip(chosen, weights))]
+
+
+@pytest.mark.parametrize("all_candidates", [False, True])
+def test_solver_leaves_out_only_guesses_that_fail(spark, monkeypatch, all_candidates):
+    monkeypatch.setattr(cl, "LOCAL_SOLVE_ROWS", 0)
+    p, w = random_cloud(17)
+    want, ladder = bf.kcenter(p, w, 4, 12, 0.0, all_candidates)
+    sol = cl.kcenter_outliers(points(spark, p.tolist(), w.tolist()), 4, 12, dim=3, every_guess=False,
+                              candidates="all" if all_candidates else "uncovered")
+    assert center_ids(sol) == want
+    found = [(r, c, u) for _, r, c, u in sol.ladder]
+    assert found[0][1:] == (None, None) and [r for r, _, _ in found] == [r for r, _, _ in ladder]
+    assert all(f == known for f, known in zip(found, ladder) if f[1] is not None)
