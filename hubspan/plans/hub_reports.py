@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hubspan.functions.distance import distance
 from hubspan.operators import proximity as px
 from hubspan.operators.selection import nth_largest
+from hubspan.session import cut_lineage
 from hubspan.sources import tables
 
 PICKUP_DIST = "sqrt((p.lat - h.lat) * (p.lat - h.lat) + (p.lon - h.lon) * (p.lon - h.lon))"
@@ -303,15 +304,18 @@ def hub_set_improvement(spark: SparkSession, folder: str, set_id: str = "plan_d"
     if target is None:
         return spark.createDataFrame([], schema)
 
-    near = F.array_sort(F.array(*[F.struct(distance("vec", c).alias("d"), F.lit(r).alias("rank")) for r, c in centers]))
+    near = F.sort_array(F.array(*[F.struct(distance("vec", c).alias("d"), F.lit(r).alias("rank")) for r, c in centers]))
     moved = distance("vec", list(target["vec"]))
+    # no move does better than the target beside all centers, so smaller distances decide nothing
+    beside = px.assign_nearest(pickups, centers).select(F.least("distance", moved).alias("distance"))
+    least = nth_largest(beside, z + 1, "distance")[None]
     ranked = pickups.select(near[0].alias("first"), F.get(near, F.lit(1)).alias("second"), moved.alias("moved"))
     stays, falls_back = F.least("first.d", "moved"), F.least("second.d", "moved")
     row = lambda key, d, weight: F.struct(key.cast("int").alias("rank"), d.alias("d"), F.lit(weight).alias("weight"))
     own = F.col("first.rank")
     counted = ranked.select(F.explode(F.array(
         row(F.lit(None), stays, 1), row(own, stays, -1), row(own, falls_back, 1)))).select("col.*")
-    after = nth_largest(counted, z + 1, "d", "rank", [r for r, _ in centers], "weight")
+    after = nth_largest(cut_lineage(counted.where(F.col("d") >= least)), z + 1, "d", "rank", [r for r, _ in centers], "weight")
     best, rank = min((d, r) for r, d in after.items())
     lat, lon = target["vec"]
     rows = [(set_id, rank, target["point_id"], lat, lon, before, best)] if best < before else []
